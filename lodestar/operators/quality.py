@@ -228,3 +228,25 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
     from lodestar.operators.joins import anti_join
 
     return anti_join(child.select(column), parent, column, field).select(F.col(column).alias("from_field"))
+
+
+# A text value converts to a float if, after trimming spaces, it is a decimal number
+# with optional sign, fraction and exponent.
+DECIMAL_TEXT_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def coercion_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, failure_case, n_rows`` per distinct text value that will not
+    convert to a float (NULL and empty are not failures). One scan; the failing
+    values are grouped with partial counts."""
+    def failing(c: str) -> Column:
+        v = F.btrim(F.col(c), F.lit(" "))
+        bad = F.col(c).isNotNull() & (v != "") & ~v.rlike(DECIMAL_TEXT_RE)
+        return F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failure_case"), bad.alias("bad"))
+
+    cases = F.filter(F.array(*[failing(c) for c in columns]), lambda s: s["bad"])
+    return (
+        df.select(F.inline(cases))
+        .groupBy("column_name", "failure_case")
+        .agg(F.count("*").alias("n_rows"))
+    )

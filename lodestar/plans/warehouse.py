@@ -19,9 +19,9 @@ from lodestar.sources.raw import RawTables
 class Warehouse:
     """Lazy staging models and marts over the raw tables in ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str | None = None, raw: RawTables | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, raw_dir)
+        self.raw = raw if raw is not None else RawTables(spark, raw_dir)
         self.staging = Staging(self.raw)
 
     @cached_property

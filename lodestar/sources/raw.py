@@ -45,11 +45,23 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy handles on the five raw tables below one folder."""
+    """Lazy handles on the five raw tables.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    By default they are ``{base_dir}/raw_*.parquet``; ``reader`` (a function from raw
+    table name to DataFrame) lets them come from elsewhere, e.g. a ``TableStore``.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, reader=None):
         self.spark = spark
         self.base_dir = base_dir
+        self._reader = reader or (lambda name: read_raw(spark, base_dir, name))
+
+    @staticmethod
+    def from_store(spark: SparkSession, store, names: dict[str, str] | None = None) -> "RawTables":
+        """Raw tables read from ``store``; ``names`` maps raw table names to stored names
+        (default: ``raw_orders`` is stored as ``orders``)."""
+        names = names or {t: t.removeprefix("raw_") for t in RAW_TABLES}
+        return RawTables(spark, reader=lambda name: store.read(names[name]))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -57,7 +69,7 @@ class RawTables:
         table = name if name.startswith("raw_") else f"raw_{name}"
         if table not in RAW_TABLES:
             raise AttributeError(name)
-        return read_raw(self.spark, self.base_dir, table)
+        return self._reader(table)
 
 
 def row_position() -> Column:
