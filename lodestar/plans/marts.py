@@ -31,7 +31,7 @@ from lodestar.operators.joins import lookup_join
 MARTS = ("dim_customer", "dim_product", "dim_date", "fact_orders")
 
 
-def dim_customer(stg_customers: DataFrame) -> DataFrame:
+def dim_customer(stg_customers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned customers with a hashed key; repeats are kept (no merge, no dedup)."""
     return stg_customers.select(
         md5_key(F.col("customer_id")).alias("customer_key"),
@@ -40,6 +40,7 @@ def dim_customer(stg_customers: DataFrame) -> DataFrame:
         "zip_code_prefix",
         "city",
         "state",
+        *carry,
     )
 
 

@@ -30,14 +30,18 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
-    """Trimmed postal prefix, trimmed title-case city, trimmed upper-case state."""
+def stg_customers(raw_customers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Trimmed postal prefix, trimmed title-case city, trimmed upper-case state.
+
+    ``carry`` names extra columns passed through unchanged (e.g. a row position).
+    """
     return raw_customers.select(
         "customer_id",
         "customer_unique_id",
         trim_spaces(F.col("customer_zip_code_prefix")).alias("zip_code_prefix"),
         title_case(trim_spaces(F.col("customer_city"))).alias("city"),
         F.upper(trim_spaces(F.col("customer_state"))).alias("state"),
+        *carry,
     )
 
 
