@@ -18,9 +18,8 @@ def latest_per_key(df: DataFrame, key: str, order: Column | str, drop_null_keys:
     ``order`` must be unique per row for a deterministic winner (a row position).
     """
     order_col = F.col(order) if isinstance(order, str) else order
-    cols = [c for c in df.columns if c != (order if isinstance(order, str) else None)]
     src = df.where(F.col(key).isNotNull()) if drop_null_keys else df
-    winner = src.groupBy(key).agg(F.max_by(F.struct(*cols), order_col).alias("_w"))
+    winner = src.groupBy(key).agg(F.max_by(F.struct(*df.columns), order_col).alias("_w"))
     return winner.select("_w.*")
 
 
