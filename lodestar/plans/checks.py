@@ -130,18 +130,29 @@ def model_tests(models: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-# Quarantine rules for raw items, in reporting order: (reason, failing predicate).
+# Quarantine rules for raw items, in reporting order: (reason, column, kind) where
+# kind is "null" (the value is NULL) or "negative" (below 0).
 ITEM_QUARANTINE_RULES = (
-    ("order_id_null", F.col("order_id").isNull()),
-    ("product_id_null", F.col("product_id").isNull()),
-    ("price_null", F.col("price").isNull()),
-    ("price_negative", F.col("price") < 0),
-    ("freight_null", F.col("freight_value").isNull()),
-    ("freight_negative", F.col("freight_value") < 0),
+    ("order_id_null", "order_id", "null"),
+    ("product_id_null", "product_id", "null"),
+    ("price_null", "price", "null"),
+    ("price_negative", "price", "negative"),
+    ("freight_null", "freight_value", "null"),
+    ("freight_negative", "freight_value", "negative"),
 )
 
 
+def rule_predicate(column: str, kind: str) -> Column:
+    """The failing predicate of a ("null" | "negative") rule on ``column``."""
+    return F.col(column).isNull() if kind == "null" else F.col(column) < 0
+
+
+def with_failed_rules(df: DataFrame, rules, name: str = "reasons") -> DataFrame:
+    """Add ``name``: the rules (in order) a row breaks; empty for a valid row."""
+    flags = [F.when(rule_predicate(c, k), F.lit(reason)) for reason, c, k in rules]
+    return df.withColumn(name, F.filter(F.array(*flags), lambda x: x.isNotNull()))
+
+
 def with_quarantine_reasons(items: DataFrame) -> DataFrame:
-    """Add ``reasons``: the broken rules in order (empty array for a valid row)."""
-    flags = [F.when(pred, F.lit(reason)) for reason, pred in ITEM_QUARANTINE_RULES]
-    return items.withColumn("reasons", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    """Add ``reasons``: the broken quarantine rules in order (empty for a valid row)."""
+    return with_failed_rules(items, ITEM_QUARANTINE_RULES)

@@ -27,6 +27,7 @@ from lodestar.functions.money import MONEY_SCALE, money_units
 from lodestar.operators.joins import lookup_join
 from lodestar.operators.merge import latest_per_key
 from lodestar.plans import marts
+from lodestar.plans.checks import with_failed_rules
 from lodestar.plans.staging import valid_item_amounts
 from lodestar.plans.warehouse import Warehouse
 from lodestar.sources.tables import TableStore
@@ -156,21 +157,21 @@ def facts_from_pairs(spark: SparkSession, sink: str, w: Warehouse) -> DataFrame:
 
 # -- item validation ------------------------------------------------------------
 
+# Rules applied to streamed items: (rule, column, "null" | "negative").
 ITEM_STREAM_RULES = (
-    ("order_id_not_null", F.col("order_id").isNull()),
-    ("product_id_not_null", F.col("product_id").isNull()),
-    ("price_not_null", F.col("price").isNull()),
-    ("freight_value_not_null", F.col("freight_value").isNull()),
-    ("price_non_negative", F.col("price") < 0),
-    ("freight_value_non_negative", F.col("freight_value") < 0),
+    ("order_id_not_null", "order_id", "null"),
+    ("product_id_not_null", "product_id", "null"),
+    ("price_not_null", "price", "null"),
+    ("freight_value_not_null", "freight_value", "null"),
+    ("price_non_negative", "price", "negative"),
+    ("freight_value_non_negative", "freight_value", "negative"),
 )
 
 
 def validate_items(items: DataFrame, clean_sink: str, quarantine_sink: str, checkpoint_root: str) -> None:
     """Route each streamed item to the clean or the quarantine file sink (with the
     rules it broke); each sink keeps its own commit log."""
-    flags = F.filter(F.array(*[F.when(p, F.lit(r)) for r, p in ITEM_STREAM_RULES]), lambda x: x.isNotNull())
-    tagged = items.withColumn("failed_rules", flags)
+    tagged = with_failed_rules(items, ITEM_STREAM_RULES, "failed_rules")
     clean = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = tagged.where(F.size("failed_rules") > 0)
     _run(clean.writeStream.format("parquet").option("path", clean_sink)
@@ -184,7 +185,7 @@ def validation_counts(spark: SparkSession, clean_sink: str, quarantine_sink: str
     bad = spark.read.parquet(quarantine_sink)
     seen = spark.read.parquet(clean_sink).count() + bad.count()
     failures = bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("failures"))
-    rules = spark.createDataFrame([(r,) for r, _ in ITEM_STREAM_RULES], "rule string")
+    rules = spark.createDataFrame([(r,) for r, _, _ in ITEM_STREAM_RULES], "rule string")
     return (rules.join(failures, "rule", "left")
             .select("rule", F.coalesce("failures", F.lit(0)).alias("failures"), F.lit(seen).alias("rows")))
 
