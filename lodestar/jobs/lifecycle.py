@@ -57,6 +57,9 @@ def fact_orders_by_month(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     so date-bounded reads prune whole months; returns the stored rows."""
     fact = Warehouse(spark, raw_dir).fact_orders
     with_month = fact.withColumn("purchase_month", month_start(date_from_key(F.col("date_key"))))
+    # Range partitioning on (month, key): each task writes one or two month folders,
+    # and a busy month is spread over many tasks instead of one.
+    with_month = with_month.repartitionByRange(F.col("purchase_month"), F.col("order_item_key"))
     stored = _store(spark, warehouse_dir, "fact-by-month").replace(
         "fact_orders_by_month", with_month, partition_by=["purchase_month"])
     return stored.select(*fact.columns, F.col("purchase_month").cast("date").alias("purchase_month"))

@@ -97,12 +97,13 @@ class TypePlan:
     stats: dict = field(default_factory=dict)
 
 
-def infer_types(df: DataFrame, timestamp_columns=(), text_columns=()) -> TypePlan:
+def infer_types(df: DataFrame, timestamp_columns=(), text_columns=(), extra_aggs=()) -> TypePlan:
     """Choose a storage type per column with one aggregation pass.
 
     bigint: every value present and an integer; double: every present value numeric,
     or no value at all (string if the table has no rows); boolean: every value
     True/False and none missing; otherwise string. Declared columns are fixed.
+    ``extra_aggs`` are computed in the same pass; their values land in ``stats``.
     """
     cols = [c for c in df.columns if c != CORRUPT]
     free = [c for c in cols if c not in timestamp_columns and c not in text_columns]
@@ -115,6 +116,7 @@ def infer_types(df: DataFrame, timestamp_columns=(), text_columns=()) -> TypePla
             F.count_if(_is_num(x)).alias(f"n{i}"),
             F.count_if(x.isin(list(BOOLEAN_VALUES))).alias(f"b{i}"),
         ]
+    aggs += list(extra_aggs)
     r = df.agg(*aggs).collect()[0]
     rows = r["_rows"]
     types = {}
@@ -123,7 +125,7 @@ def infer_types(df: DataFrame, timestamp_columns=(), text_columns=()) -> TypePla
             types[c] = "timestamp_ntz"
         elif c in text_columns:
             types[c] = "string"
-    stats = {}
+    stats = {"extra": {k: r[k] for k in r.asDict() if k.startswith("x_")}}
     for i, c in enumerate(free):
         p, n_int, n_num, n_bool = r[f"p{i}"], r[f"i{i}"], r[f"n{i}"], r[f"b{i}"]
         stats[c] = dict(present=p, integer=n_int, numeric=n_num, boolean=n_bool)
@@ -197,18 +199,18 @@ def load_csv(
     ``fail_on_unparsable`` is False, which loads it as NULL and reports the count).
     """
     text = null_tokens(read_csv_text(spark, path, multi_line))
-    text = text.cache()
     ts = [c for c in timestamp_columns if c in text.columns]
-    plan = infer_types(text, ts, [c for c in text_columns if c in text.columns])
-    checks = [F.count_if(F.col(CORRUPT).isNotNull()).alias("_bad")]
-    checks += [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("timestamp_ntz").isNull()).alias(c) for c in ts]
-    r = text.agg(*checks).collect()[0]
-    unparsable = {c: r[c] for c in ts}
+    checks = [F.count_if(F.col(CORRUPT).isNotNull()).alias("x__bad")]
+    checks += [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("timestamp_ntz").isNull()).alias(f"x_{c}")
+               for c in ts]
+    # One pass decides the types and counts malformed rows and unparsable timestamps.
+    plan = infer_types(text, ts, [c for c in text_columns if c in text.columns], checks)
+    found = plan.stats["extra"]
+    unparsable = {c: found[f"x_{c}"] for c in ts}
     if fail_on_unparsable and any(unparsable.values()):
-        text.unpersist()
         raise LoadError(f"{table}: unparsable timestamps {unparsable}")
     typed = text.select(*[_typed(c, t) for c, t in plan.types.items()])
-    return LoadedTable(table, typed, plan, r["_bad"], unparsable)
+    return LoadedTable(table, typed, plan, found["x__bad"], unparsable)
 
 
 def write_bulk_csv(df: DataFrame, path: str, null_marker: str = "\\N") -> None:

@@ -103,9 +103,11 @@ def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoin
                     name: str = "month_order_revenue") -> DataFrame:
     """Revenue and distinct orders per purchase month as items stream in (late items
     update their month). State is kept per (month, order id)."""
-    ctx = order_month_weights(w)
-    products = w.dim_product.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count("*").alias("j"))
+    # The static side is stored once, so micro-batches read a table instead of
+    # re-deriving it from the raw tables every time.
+    ctx = store.replace(f"{name}_order_context", order_month_weights(w))
+    products = store.replace(f"{name}_product_rows", w.dim_product.where(F.col("product_id").isNotNull())
+                             .groupBy("product_id").agg(F.count("*").alias("j")))
     star = (items.where(valid_item_amounts() & F.col("order_id").isNotNull())
             .join(ctx, "order_id")
             .join(products, "product_id", "left")
