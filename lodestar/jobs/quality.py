@@ -41,13 +41,8 @@ def failure_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_expectation_suites(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One verdict per declared expectation."""
     ev = _suites(spark, raw_dir, C.EXPECTATION_SUITES)
-    expectation = F.when(F.col("rule") == "not_empty", "row_count").otherwise(F.col("rule"))
-    success = (
-        F.when(F.col("rule") == "not_empty", F.col("row_count") >= 1)
-        .when(F.col("rule") == "min_between", F.col("observed").isNull() | (F.col("observed") >= 0))
-        .otherwise(F.col("failures") == 0)
-    )
-    return ev.select("suite", expectation.alias("expectation"), "column_name", "observed", success.alias("success"))
+    return ev.select("suite", F.col("rule").alias("expectation"), "column_name", "observed",
+                     F.col("passed").alias("success"))
 
 
 _CHECKED = {"orders": "raw_orders", "order_items": "raw_order_items", "order_payments": "raw_order_payments"}
@@ -303,3 +298,71 @@ VALIDATE_RAW_TABLES_SQL = " UNION ALL ".join([
                                                         ("non_negative", "payment_value"),
                                                         ("in_set", "payment_type"), ("not_empty", None)]),
 ])
+
+
+def _failure_sql(suite: str, table: str, rules) -> list[str]:
+    out = []
+    for kind, col in rules:
+        head = f"SELECT '{suite}' AS suite, '{kind}' AS rule, '{col}' AS column_name"
+        if kind == "not_null":
+            out.append(f"{head}, CAST(NULL AS VARCHAR) AS failure_case FROM {table} WHERE {col} IS NULL")
+        elif kind == "unique":
+            out.append(f"{head}, CAST({col} AS VARCHAR) FROM {table} WHERE {col} IN "
+                       f"(SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)")
+        elif kind == "in_set":
+            s = _STATUSES_SQL if col == "order_status" else _TYPES_SQL
+            out.append(f"{head}, CAST({col} AS VARCHAR) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN {s}")
+        elif kind == "non_negative":
+            out.append(f"{head}, CAST({col} AS VARCHAR) FROM {table} WHERE {col} < 0")
+    out.append(f"SELECT '{suite}', 'not_empty', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) "
+               f"FROM (SELECT COUNT(*) AS n FROM {table}) WHERE n = 0")
+    return out
+
+
+FAILURE_CASES_SQL = " UNION ALL ".join(
+    _failure_sql("orders", "raw_orders", [("not_null", "order_id"), ("not_null", "customer_id"),
+                                          ("not_null", "order_status"), ("unique", "order_id"),
+                                          ("in_set", "order_status")])
+    + _failure_sql("order_items", "raw_order_items", [("not_null", "order_id"), ("not_null", "product_id"),
+                                                      ("not_null", "price"), ("not_null", "freight_value"),
+                                                      ("non_negative", "price"), ("non_negative", "freight_value")])
+    + _failure_sql("order_payments", "raw_order_payments", [("not_null", "order_id"), ("not_null", "payment_value"),
+                                                            ("not_null", "payment_type"),
+                                                            ("non_negative", "payment_value"),
+                                                            ("in_set", "payment_type")]))
+
+
+def _expectation_sql(suite: str, table: str, rules) -> list[str]:
+    out = []
+    for kind, col in rules:
+        head = f"SELECT '{suite}' AS suite, '{kind}' AS expectation, "
+        if kind == "not_null":
+            out.append(f"{head}'{col}' AS column_name, CAST(COUNT(*) FILTER (WHERE {col} IS NULL) AS DOUBLE) AS observed,"
+                       f" COUNT(*) FILTER (WHERE {col} IS NULL) = 0 AS success FROM {table}")
+        elif kind == "unique":
+            q = (f"(SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM {table} WHERE {col} IS NOT NULL "
+                 f"GROUP BY {col} HAVING COUNT(*) > 1))")
+            out.append(f"{head}'{col}', CAST({q} AS DOUBLE), {q} = 0")
+        elif kind == "in_set":
+            s = _STATUSES_SQL if col == "order_status" else _TYPES_SQL
+            f = f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN {s})"
+            out.append(f"{head}'{col}', CAST({f} AS DOUBLE), {f} = 0 FROM {table}")
+        elif kind == "min_between":
+            out.append(f"{head}'{col}', CAST(MIN({col}) AS DOUBLE), MIN({col}) IS NULL OR MIN({col}) >= 0 FROM {table}")
+        else:
+            out.append(f"{head}CAST(NULL AS VARCHAR), CAST(COUNT(*) AS DOUBLE), COUNT(*) >= 1 FROM {table}")
+    return out
+
+
+RUN_EXPECTATION_SUITES_SQL = " UNION ALL ".join(
+    _expectation_sql("orders", "raw_orders", [("not_null", "order_id"), ("not_null", "customer_id"),
+                                              ("not_null", "order_purchase_timestamp"), ("unique", "order_id"),
+                                              ("in_set", "order_status"), ("row_count", None)])
+    + _expectation_sql("order_items", "raw_order_items", [("not_null", "order_id"), ("not_null", "product_id"),
+                                                          ("not_null", "price"), ("not_null", "freight_value"),
+                                                          ("min_between", "price"), ("min_between", "freight_value"),
+                                                          ("row_count", None)])
+    + _expectation_sql("order_payments", "raw_order_payments", [("not_null", "order_id"),
+                                                                ("not_null", "payment_value"),
+                                                                ("min_between", "payment_value"),
+                                                                ("in_set", "payment_type"), ("row_count", None)]))

@@ -28,9 +28,9 @@ from lodestar.operators.joins import lookup_join
 class Rule:
     """One check on one column (``column`` is None for table rules).
 
-    kind: ``not_null``, ``in_set``, ``non_negative``, ``min_between``, ``unique`` or
-    ``not_empty``. ``values`` is the allowed set of ``in_set``; ``bound`` the lower
-    bound of ``non_negative`` / ``min_between``.
+    kind: ``not_null``, ``in_set``, ``non_negative``, ``min_between``, ``unique``,
+    ``not_empty`` or ``row_count``. ``values`` is the allowed set of ``in_set``;
+    ``bound`` the lower bound of ``non_negative`` / ``min_between`` / ``row_count``.
     """
 
     kind: str
@@ -74,6 +74,10 @@ def not_empty() -> Rule:
     return Rule("not_empty")
 
 
+def row_count_at_least(minimum: int) -> Rule:
+    return Rule("row_count", bound=float(minimum))
+
+
 @dataclass(frozen=True)
 class Suite:
     """Rules for one table."""
@@ -129,8 +133,9 @@ def evaluate(df: DataFrame, suite: Suite) -> DataFrame:
         failed = F.when(m.isNotNull() & (m < F.lit(r.bound)), 1).otherwise(0).cast("long")
         parts.append(one_pass.select(*_head(suite, r), "row_count", failed.alias("failures"), m.alias("observed")))
     for r in suite.rules:
-        if r.kind == "not_empty":
-            failed = F.when(F.col("row_count") == 0, 1).otherwise(0).cast("long")
+        if r.kind in ("not_empty", "row_count"):
+            floor = 1.0 if r.kind == "not_empty" else r.bound
+            failed = F.when(F.col("row_count") < F.lit(floor), 1).otherwise(0).cast("long")
             parts.append(one_pass.select(*_head(suite, r), "row_count", failed.alias("failures"),
                                          F.col("row_count").cast("double").alias("observed")))
         elif r.kind == "unique" and _present(df, r.column):
@@ -250,3 +255,42 @@ def coercion_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "failure_case")
         .agg(F.count("*").alias("n_rows"))
     )
+
+
+# Declared expectation types (the common open-source expectation vocabulary) and the
+# rule each compiles to.
+EXPECTATION_KINDS = {
+    "expect_column_values_to_not_be_null": "not_null",
+    "expect_column_values_to_be_unique": "unique",
+    "expect_column_values_to_be_in_set": "in_set",
+    "expect_column_min_to_be_between": "min_between",
+    "expect_table_row_count_to_be_between": "row_count",
+}
+
+
+def suite_from_declaration(decl: dict, name: str | None = None) -> Suite:
+    """Compile ``{"suite_name", "expectations": [{"expectation_type", "kwargs"}]}``
+    into a ``Suite``. Unknown expectation types raise, so nothing is silently skipped."""
+    rules = []
+    for e in decl["expectations"]:
+        kind = EXPECTATION_KINDS.get(e["expectation_type"])
+        if kind is None:
+            raise ValueError(f"unsupported expectation {e['expectation_type']}")
+        kw = e.get("kwargs", {})
+        if kind == "in_set":
+            rules.append(in_set(kw["column"], kw["value_set"]))
+        elif kind == "min_between":
+            rules.append(min_between(kw["column"], float(kw.get("min_value", 0))))
+        elif kind == "row_count":
+            rules.append(row_count_at_least(int(kw.get("min_value", 0))))
+        else:
+            rules.append(Rule(kind, kw["column"]))
+    return Suite(name or decl["suite_name"], tuple(rules))
+
+
+def load_suite(path: str, name: str | None = None) -> Suite:
+    """Read a declared suite from a JSON file (a small configuration file)."""
+    import json
+
+    with open(path, encoding="utf-8") as f:
+        return suite_from_declaration(json.load(f), name)

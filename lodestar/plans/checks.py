@@ -42,29 +42,41 @@ RAW_SUITES = {
     ),
 }
 
-# Declared expectation suites (not-null, unique, in-set, minimum, row count).
+# Declared expectation suites (not-null, unique, in-set, minimum, row count), in the
+# declaration format accepted by ``quality.suite_from_declaration``.
+def _expect(kind: str, **kwargs) -> dict:
+    return {"expectation_type": f"expect_{kind}", "kwargs": kwargs}
+
+
+EXPECTATION_DECLARATIONS = {
+    "orders": ("raw_orders", {"suite_name": "staging_orders", "expectations": [
+        _expect("column_values_to_not_be_null", column="order_id"),
+        _expect("column_values_to_not_be_null", column="customer_id"),
+        _expect("column_values_to_not_be_null", column="order_purchase_timestamp"),
+        _expect("column_values_to_be_unique", column="order_id"),
+        _expect("column_values_to_be_in_set", column="order_status", value_set=list(ORDER_STATUSES)),
+        _expect("table_row_count_to_be_between", min_value=1),
+    ]}),
+    "order_items": ("raw_order_items", {"suite_name": "staging_order_items", "expectations": [
+        _expect("column_values_to_not_be_null", column="order_id"),
+        _expect("column_values_to_not_be_null", column="product_id"),
+        _expect("column_values_to_not_be_null", column="price"),
+        _expect("column_values_to_not_be_null", column="freight_value"),
+        _expect("column_min_to_be_between", column="price", min_value=0),
+        _expect("column_min_to_be_between", column="freight_value", min_value=0),
+        _expect("table_row_count_to_be_between", min_value=1),
+    ]}),
+    "order_payments": ("raw_order_payments", {"suite_name": "staging_order_payments", "expectations": [
+        _expect("column_values_to_not_be_null", column="order_id"),
+        _expect("column_values_to_not_be_null", column="payment_value"),
+        _expect("column_min_to_be_between", column="payment_value", min_value=0),
+        _expect("column_values_to_be_in_set", column="payment_type", value_set=list(PAYMENT_TYPES)),
+        _expect("table_row_count_to_be_between", min_value=1),
+    ]}),
+}
+
 EXPECTATION_SUITES = {
-    "orders": (
-        "raw_orders",
-        Q.Suite("orders", (
-            Q.not_null("order_id"), Q.not_null("customer_id"), Q.not_null("order_purchase_timestamp"),
-            Q.unique("order_id"), Q.in_set("order_status", ORDER_STATUSES), Q.not_empty(),
-        )),
-    ),
-    "order_items": (
-        "raw_order_items",
-        Q.Suite("order_items", (
-            Q.not_null("order_id"), Q.not_null("product_id"), Q.not_null("price"), Q.not_null("freight_value"),
-            Q.min_between("price", 0.0), Q.min_between("freight_value", 0.0), Q.not_empty(),
-        )),
-    ),
-    "order_payments": (
-        "raw_order_payments",
-        Q.Suite("order_payments", (
-            Q.not_null("order_id"), Q.not_null("payment_value"), Q.min_between("payment_value", 0.0),
-            Q.in_set("payment_type", PAYMENT_TYPES), Q.not_empty(),
-        )),
-    ),
+    name: (table, Q.suite_from_declaration(decl, name)) for name, (table, decl) in EXPECTATION_DECLARATIONS.items()
 }
 
 # Model tests: model -> not-null columns, unique columns.
