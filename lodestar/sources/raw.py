@@ -1,6 +1,6 @@
 """The five raw tables of the order warehouse, as stored Parquet.
 
-A raw table is a typed copy of one exported file: no key, uniqueness or reference is
+A raw table is a typed copy of one exported file: no key, uniqueness or foreign key is
 guaranteed. ``read_raw`` reads it lazily so filters and projections reach the scan.
 """
 

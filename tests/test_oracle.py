@@ -2,7 +2,7 @@
 
 import pytest
 
-from lodestar.jobs import audits, lifecycle, models, quality, reports
+from lodestar.jobs import analysis, audits, lifecycle, models, quality, reports
 from lodestar.plans import marts as M
 from lodestar.plans import reports as R
 from lodestar.plans import staging as S
@@ -61,6 +61,9 @@ CASES = [
     (quality.test_accepted_values, quality.TEST_ACCEPTED_VALUES_SQL),
     (quality.test_relationships, quality.TEST_RELATIONSHIPS_SQL),
     (lifecycle.fact_orders_by_month, lifecycle.FACT_ORDERS_BY_MONTH_SQL),
+    (analysis.revenue_by_state_month, analysis.REVENUE_BY_STATE_MONTH_SQL),
+    (analysis.seller_shipping_delays, analysis.SELLER_SHIPPING_DELAYS_SQL),
+    (analysis.customer_cohorts, analysis.CUSTOMER_COHORTS_SQL),
 ]
 
 
