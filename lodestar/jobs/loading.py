@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,14 +95,15 @@ def ingest_raw_files(
     A missing file is skipped and its previous table kept. Returns the load audit:
     one row per loaded table with its stored row and column counts.
     """
-    loaded = []
-    for table, fname in (files or RAW_FILES).items():
-        path = f"{csv_dir}/{fname}"
-        if not _exists(spark, path):
-            continue
-        lt = load_table(spark, path, table)
-        stored = store.replace(table, lt.df)
-        loaded.append((table, stored))
+    present = [(t, f"{csv_dir}/{f}") for t, f in (files or RAW_FILES).items() if _exists(spark, f"{csv_dir}/{f}")]
+
+    def load_one(item):
+        table, path = item
+        return table, store.replace(table, load_table(spark, path, table).df)
+
+    # The tables are independent: their Spark jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
+        loaded = list(pool.map(load_one, present))
     parts = [df.agg(F.count("*").alias("row_count")).select(
         F.lit(t).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
         for t, df in loaded]

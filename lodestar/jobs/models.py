@@ -64,13 +64,10 @@ def build_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = N
 
     Each mart replaces its previous version whole. Returns the store.
     """
+    from lodestar.plans.refresh import build_marts_into
+
     store = _store(spark, warehouse_dir)
-    w = Warehouse(spark, raw_dir)
-    dc = store.replace("dim_customer", w.dim_customer)
-    dp = store.replace("dim_product", w.dim_product)
-    store.replace("dim_date", w.dim_date)
-    s = w.staging
-    store.replace("fact_orders", marts.fact_orders(s.orders, s.order_items, s.order_payments, dc, dp))
+    build_marts_into(Warehouse(spark, raw_dir), store)
     return store
 
 

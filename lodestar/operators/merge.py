@@ -12,14 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Column | str, drop_null_keys: bool = True) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (exact repeats collapse).
-
-    ``order`` must be unique per row for a deterministic winner (a row position).
+def latest_per_key(
+    df: DataFrame, key: str | list[str], order: Column | str, drop_null_keys: bool = True
+) -> DataFrame:
+    """One row per ``key`` (a column or a list): the row with the greatest ``order``;
+    exact repeats collapse. With ``drop_null_keys=False`` a NULL key is one group.
+
+    ``order`` must be unique per row, or equal only between identical rows, for a
+    deterministic winner (a row position, or a batch number of replayed batches).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
-    src = df.where(F.col(key).isNotNull()) if drop_null_keys else df
-    winner = src.groupBy(key).agg(F.max_by(F.struct(*df.columns), order_col).alias("_w"))
+    src = df
+    if drop_null_keys:
+        for k in keys:
+            src = src.where(F.col(k).isNotNull())
+    winner = src.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), order_col).alias("_w"))
     return winner.select("_w.*")
 
 

@@ -10,6 +10,7 @@ ends with the same tables as one uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -43,10 +44,11 @@ def build_marts_into(
 ) -> dict[str, DataFrame]:
     """Store the dimensions, then the fact from the stored dimensions."""
     hook = before_write or (lambda name, df: df)
-    out = {}
-    out["dim_customer"] = store.replace("dim_customer", hook("dim_customer", w.dim_customer))
-    out["dim_product"] = store.replace("dim_product", hook("dim_product", w.dim_product))
-    out["dim_date"] = store.replace("dim_date", hook("dim_date", w.dim_date))
+    dims = ("dim_customer", "dim_product", "dim_date")
+    # The dimensions are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        written = pool.map(lambda n: (n, store.replace(n, hook(n, w.mart(n)))), dims)
+        out = dict(written)
     s = w.staging
     fact = marts.fact_orders(s.orders, s.order_items, s.order_payments, out["dim_customer"], out["dim_product"])
     out["fact_orders"] = store.replace("fact_orders", hook("fact_orders", fact))

@@ -5,7 +5,9 @@ first, so a failed write loses the table. ``TableStore`` never overwrites. Each
 replace writes a new version folder ``{root}/{table}/v{n:012d}-{id}``; Spark's file
 committer writes ``_SUCCESS`` only after every task has committed. Readers take the
 highest committed version, so they see the old table or the new one, never a mix,
-and a failed write (no marker) is invisible. File-system calls go through Hadoop's
+and a failed write (no marker) is invisible. The same folders serve as an append
+log (``append`` / ``read_log``): every committed part is read, which lets a stream add
+only the rows of each batch. File-system calls go through Hadoop's
 ``FileSystem`` so the same code works on HDFS, object stores and local disks.
 """
 
@@ -79,6 +81,12 @@ class TableStore:
         If the write fails the exception propagates; the folder of the failed attempt
         (made by this call) is removed and the previous version stays current.
         """
+        path = self._write(name, df, partition_by)
+        return self.spark.read.parquet(path)
+
+    def _write(self, name: str, df: DataFrame, partition_by: Iterable[str] | None = None) -> str:
+        """Write ``df`` to a new version folder of ``name``; on failure remove that
+        folder (made by this call) and re-raise."""
         path = f"{self._table_dir(name)}/{self._next_version(name)}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -89,7 +97,24 @@ class TableStore:
             if self._fs.exists(path) and not self._fs.exists(f"{path}/{COMMIT_MARKER}"):
                 self._fs.delete(path)
             raise
-        return self.spark.read.parquet(path)
+        return path
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` as one more committed part of the log table ``name``.
+
+        A part is written like a version; a failed write leaves no committed part.
+        """
+        self._write(name, df)
+
+    def read_log(self, name: str, schema=None) -> DataFrame:
+        """All committed parts of the log table ``name`` (an empty frame of ``schema``
+        if there are none)."""
+        parts = [f"{self._table_dir(name)}/{v}" for v in self.versions(name)]
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"log {name} has no committed part in {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*parts)
 
     def register_view(self, name: str, view_name: str | None = None) -> str:
         """Expose the current version as a temporary view (repointed on each call)."""

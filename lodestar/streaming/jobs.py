@@ -5,9 +5,10 @@ Each job reads an append-only stream of exported rows (``parquet_stream``), runs
 often as needed) and keeps its progress in a checkpoint folder, so a restart neither
 loses nor repeats input. Outputs are exactly-once because every sink is idempotent:
 
-* keyed tables (latest order state, running totals) are written by ``foreachBatch``
-  as a new whole version of a ``TableStore`` table; replaying a batch after a crash
-  rewrites the same result;
+* keyed results (latest order state, running totals) are kept as append logs:
+  ``foreachBatch`` adds each batch's new or updated rows as one committed part and
+  readers take the latest row per key, so a batch costs its own size and replaying a
+  batch after a crash adds identical rows that collapse;
 * append-only outputs (fact pairs, clean and quarantined items) use the file sink,
   whose commit log records each batch once.
 
@@ -50,39 +51,45 @@ def _run(writer) -> None:
 
 def orders_latest(stream: DataFrame, store: TableStore, checkpoint: str, order_col: str = "_arrival",
                   name: str = "orders_latest") -> DataFrame:
-    """Upsert each batch into ``name``: per order id the row that arrived last wins
-    (greatest ``order_col``); NULL ids are dropped, late rows are never dropped."""
+    """Keep the latest state of each order: per order id the row that arrived last
+    (greatest ``order_col``) wins; NULL ids are dropped, late rows are never dropped.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_id").isNotNull())
-        if store.exists(name):
-            rows = store.read(name).unionByName(rows)
-        store.replace(name, latest_per_key(rows, "order_id", order_col).select(*batch.columns))
+    Each batch only appends its rows to a log; the state is the latest row per id
+    over the log, so a batch costs its own size and a replayed batch changes nothing.
+    """
 
-    _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return store.read(name).drop(order_col)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append(name, batch.where(F.col("order_id").isNotNull()))
+
+    _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
+    log = store.read_log(name, stream.schema)
+    return latest_per_key(log, "order_id", order_col).drop(order_col)
 
 
 # -- running payment totals -----------------------------------------------------
 
+def _updates_log(store: TableStore, name: str):
+    """A ``foreachBatch`` function appending each batch's updated groups, tagged with
+    the batch number, to the log ``name``."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append(name, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
+
+    return append
+
+
 def payment_totals(stream: DataFrame, store: TableStore, checkpoint: str, name: str = "payment_totals") -> DataFrame:
-    """Running total and count of valid payments per order (state store, update
-    mode); each batch's updated groups replace their rows in ``name``."""
+    """Running total and count of valid payments per order (NULL order id is one
+    group), kept in the state store; each batch appends its updated totals and the
+    current totals are the latest update per order."""
     units = money_units(F.col("payment_value"))
     running = (stream.where(F.col("payment_value") >= 0)
                .groupBy("order_id")
                .agg(F.sum(units).alias("units"), F.count("*").alias("payment_count")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if store.exists(name):
-            kept = store.read(name).alias("e").join(
-                batch.select("order_id").alias("b"), F.col("e.order_id").eqNullSafe(F.col("b.order_id")), "left_anti")
-            rows = kept.unionByName(batch)
-        store.replace(name, rows)
-
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return store.read(name).select(
+    _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
+         .option("checkpointLocation", checkpoint))
+    log = store.read_log(name, "order_id string, units bigint, payment_count bigint, _batch bigint")
+    return latest_per_key(log, "order_id", "_batch", drop_null_keys=False).select(
         "order_id", (F.col("units") / float(10**MONEY_SCALE)).alias("total_payment_value"), "payment_count")
 
 
@@ -114,16 +121,11 @@ def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoin
             .withColumn("weight", F.col("order_weight") * F.coalesce(F.col("j"), F.lit(1))))
     running = star.groupBy("month", "order_id").agg(
         F.sum(money_units(F.col("price")) * F.col("weight")).alias("units"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if store.exists(name):
-            rows = store.read(name).join(batch.select("month", "order_id"), ["month", "order_id"],
-                                         "left_anti").unionByName(batch)
-        store.replace(name, rows)
-
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return (store.read(name).groupBy("month")
+    _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
+         .option("checkpointLocation", checkpoint))
+    log = store.read_log(name, "month date, order_id string, units bigint, _batch bigint")
+    current = latest_per_key(log, ["month", "order_id"], "_batch")
+    return (current.groupBy("month")
             .agg((F.sum("units") / float(10**MONEY_SCALE)).alias("revenue"), F.count("*").alias("orders"))
             .orderBy("month"))
 
