@@ -1,7 +1,10 @@
-"""Report jobs over the lazily built star of one raw folder.
+"""Report jobs over the star.
 
-The parameters of the filtered variants are the defaults of the dashboard filters
-they serve; each function takes them as keyword arguments.
+By default the star is built lazily from the raw tables in ``raw_dir`` (one plan from
+the Parquet scans to the result). With ``marts_dir`` the jobs read the marts a refresh
+has published there instead (see ``lodestar.plans.refresh``), which is how a daily
+dashboard runs. The parameters of the filtered variants are the defaults of the
+dashboard filters they serve; each function takes them as keyword arguments.
 """
 
 from __future__ import annotations
@@ -9,85 +12,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.plans import reports as R
-from lodestar.plans.warehouse import Warehouse
+from lodestar.plans.warehouse import StoredWarehouse, Warehouse
+from lodestar.sources.tables import TableStore
 
 
-def _star(w: Warehouse, flt: R.ReportFilter = R.NO_FILTER, **kw) -> DataFrame:
+def _warehouse(spark: SparkSession, raw_dir: str, marts_dir: str | None = None):
+    """The lazy warehouse over ``raw_dir``, or the published marts in ``marts_dir``."""
+    if marts_dir:
+        return StoredWarehouse(spark, TableStore(spark, marts_dir))
+    return Warehouse(spark, raw_dir)
+
+
+def _star(w, flt: R.ReportFilter = R.NO_FILTER, **kw) -> DataFrame:
     return R.star(w.fact_orders, w.dim_date, w.dim_customer, flt, **kw)
 
 
-def report_states(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.states(Warehouse(spark, raw_dir).dim_customer)
+def report_states(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return R.states(_warehouse(spark, raw_dir, marts_dir).dim_customer)
 
 
-def report_date_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.date_bounds(Warehouse(spark, raw_dir).dim_date)
+def report_date_bounds(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return R.date_bounds(_warehouse(spark, raw_dir, marts_dir).dim_date)
 
 
-def report_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.kpis(_star(Warehouse(spark, raw_dir)))
+def report_kpis(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return R.kpis(_star(_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_kpis_filtered(
-    spark: SparkSession, raw_dir: str, start="2017-01-01", end="2017-12-31", states=("SP", "RJ")
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2017-01-01", end="2017-12-31", states=("SP", "RJ")
 ) -> DataFrame:
-    return R.kpis(_star(Warehouse(spark, raw_dir), R.ReportFilter.of(start, end, states)))
+    return R.kpis(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
-def report_monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.monthly_trend(_star(Warehouse(spark, raw_dir)))
+def report_monthly_trend(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return R.monthly_trend(_star(_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_monthly_trend_filtered(
-    spark: SparkSession, raw_dir: str, start="2017-03-15", end="2018-02-10", states=("SP", "MG", "PR")
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2017-03-15", end="2018-02-10", states=("SP", "MG", "PR")
 ) -> DataFrame:
-    return R.monthly_trend(_star(Warehouse(spark, raw_dir), R.ReportFilter.of(start, end, states)))
+    return R.monthly_trend(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
-def report_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.state_revenue(_star(Warehouse(spark, raw_dir)))
+def report_state_revenue(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    return R.state_revenue(_star(_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_state_revenue_filtered(
-    spark: SparkSession, raw_dir: str, start="2018-01-01", end="2018-06-30", states=()
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2018-01-01", end="2018-06-30", states=()
 ) -> DataFrame:
-    return R.state_revenue(_star(Warehouse(spark, raw_dir), R.ReportFilter.of(start, end, states)))
+    return R.state_revenue(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
-def report_top_categories(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+def report_top_categories(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, n: int = 10) -> DataFrame:
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.top_categories(R.with_category(_star(w), w.dim_product), n)
 
 
 def report_top_categories_filtered(
-    spark: SparkSession, raw_dir: str, start="2018-01-01", end="2018-08-31", states=("RJ", "BA", "DF"), n: int = 10
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2018-01-01", end="2018-08-31", states=("RJ", "BA", "DF"), n: int = 10
 ) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.top_categories(R.with_category(_star(w, R.ReportFilter.of(start, end, states)), w.dim_product), n)
 
 
-def report_top_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+def report_top_category(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.top_category_label(R.with_category(_star(w), w.dim_product))
 
 
 def filtered_star_rows(
-    spark: SparkSession, raw_dir: str, start="2017-06-01", end="2018-05-31", states=("SP", "RJ", "MG", "RS")
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2017-06-01", end="2018-05-31", states=("SP", "RJ", "MG", "RS")
 ) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.filtered_star_rows(w.fact_orders, w.dim_date, w.dim_customer, R.ReportFilter.of(start, end, states))
 
 
-def revenue_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+def revenue_by_weekday(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.weekday_revenue(_star(w, date_columns=("full_date", "day_of_week", "day_name", "is_weekend")))
 
 
-def revenue_by_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+def revenue_by_category_month(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.category_month_revenue(R.with_category(_star(w), w.dim_product))
 
 
-def product_revenue_top(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
-    w = Warehouse(spark, raw_dir)
+def product_revenue_top(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, n: int = 20) -> DataFrame:
+    w = _warehouse(spark, raw_dir, marts_dir)
     return R.product_revenue_top(_star(w), w.dim_product, n)

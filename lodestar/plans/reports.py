@@ -83,6 +83,23 @@ def _all(preds: list[Column]) -> Column | None:
 NO_FILTER = ReportFilter()
 
 
+def _bounded_fact(fact: DataFrame, flt: ReportFilter) -> DataFrame:
+    """Fact rows that can reach the star, with the date range applied to the fact
+    itself: on ``date_key`` (row-group skipping in Parquet) and, for a fact stored by
+    purchase month, on ``purchase_month`` so whole month folders are pruned."""
+    f = fact.where(F.col("date_key").isNotNull() & F.col("customer_key").isNotNull())
+    kp = flt.key_predicate(F.col("date_key"))
+    if kp is not None:
+        f = f.where(kp)
+    if "purchase_month" in fact.columns:
+        m = F.col("purchase_month")
+        if flt.start is not None:
+            f = f.where(m >= F.lit(flt.start.replace(day=1)))
+        if flt.end is not None:
+            f = f.where(m <= F.lit(flt.end.replace(day=1)))
+    return f
+
+
 def customer_weights(dim_customer: DataFrame, flt: ReportFilter = NO_FILTER) -> DataFrame:
     """``(customer_key, state, customer_weight)``: customer rows per key and state."""
     dc = dim_customer.where(F.col("customer_key").isNotNull())
@@ -111,11 +128,7 @@ def star(
 ) -> DataFrame:
     """Weighted star rows: the fact columns asked for, the date columns, ``state`` and
     ``weight`` (the number of star rows each output row stands for)."""
-    f = fact.where(F.col("date_key").isNotNull() & F.col("customer_key").isNotNull())
-    kp = flt.key_predicate(F.col("date_key"))
-    if kp is not None:
-        f = f.where(kp)
-    f = f.select("date_key", "customer_key", *fact_columns)
+    f = _bounded_fact(fact, flt).select("date_key", "customer_key", *fact_columns)
 
     d = dim_date.select("date_key", *{"full_date", *date_columns})
     dp = flt.date_predicate(F.col("full_date"))
@@ -212,10 +225,7 @@ def date_bounds(dim_date: DataFrame) -> DataFrame:
 
 def filtered_star_rows(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, flt: ReportFilter) -> DataFrame:
     """The star rows themselves (one per fact and customer row pair), filtered."""
-    f = fact.where(F.col("date_key").isNotNull() & F.col("customer_key").isNotNull())
-    kp = flt.key_predicate(F.col("date_key"))
-    if kp is not None:
-        f = f.where(kp)
+    f = _bounded_fact(fact, flt)
     d = dim_date.select("date_key", "full_date")
     dp = flt.date_predicate(F.col("full_date"))
     if dp is not None:
