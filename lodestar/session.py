@@ -11,13 +11,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on; applied with ``configure`` when a session is built.
+# Settings for large clusters, applied with ``configure`` when a session is built.
+# AQE re-plans joins from runtime sizes, splits skewed join partitions and coalesces
+# small shuffle partitions, so the initial partition count can be set for the largest
+# stage (tens of thousands at 100 TB) without leaving tiny tasks elsewhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (per-order running totals) grows with the data: keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
