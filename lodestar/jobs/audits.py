@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import days_between
 from lodestar.functions.money import MONEY_SCALE, money_sum, money_sum_or_zero, money_units, safe_divide
-from lodestar.operators.joins import anti_join, lookup_join
+from lodestar.operators.joins import anti_join
 from lodestar.plans import checks as C
-from lodestar.plans import marts
 from lodestar.plans.marts import with_marts as _m
 from lodestar.plans.warehouse import Warehouse
 
@@ -118,8 +117,6 @@ def seller_revenue_top(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFr
         F.sum("order_rows").alias("items"),
         F.count_distinct("order_id").alias("orders"),
     ).orderBy(F.desc("revenue"), F.asc("seller_id")).limit(n)
-    from pyspark.sql import Window
-
     # The window runs over the n rows left after the top-n cut.
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("seller_id"))).cast("int")
     return ranked.select("seller_id", "revenue", "items", "orders", rank.alias("rank"))

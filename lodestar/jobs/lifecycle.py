@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import date_from_key, month_start
-from lodestar.jobs.models import _store
-from lodestar.operators.merge import upsert
+from lodestar.operators.merge import latest_per_key, upsert
 from lodestar.plans import marts
 from lodestar.plans.staging import stg_customers
 from lodestar.plans.warehouse import Warehouse
 from lodestar.sources.raw import read_raw, with_row_number
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import TableStore, table_store
 
 
 def split_in_row_order(df: DataFrame, position: str = "_pos") -> tuple[DataFrame, DataFrame]:
@@ -29,8 +28,6 @@ def merge_batches(store: TableStore, name: str, batches, key: str, position: str
     """Store the first batch (latest row per key), then upsert each later batch; each
     step replaces the stored table whole. Returns the final table."""
     first, *rest = batches
-    from lodestar.operators.merge import latest_per_key
-
     current = store.replace(name, latest_per_key(first, key, position))
     for b in rest:
         current = store.replace(name, upsert(current, b, key, position))
@@ -41,7 +38,7 @@ def incremental_orders_upsert(spark: SparkSession, raw_dir: str, warehouse_dir:
     """Merge orders arriving in two batches by order id; the last row in row order wins."""
     orders = read_raw(spark, raw_dir, "raw_orders")
     first, second = split_in_row_order(orders)
-    return merge_batches(_store(spark, warehouse_dir, "orders"), "orders", [first, second], "order_id")
+    return merge_batches(table_store(spark, warehouse_dir, "orders"), "orders", [first, second], "order_id")
 
 
 def dim_customer_merge(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,7 +46,7 @@ def dim_customer_merge(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
     customer id, overwriting attributes in place; the last row per id wins."""
     first, second = split_in_row_order(read_raw(spark, raw_dir, "raw_customers"))
     batches = [marts.dim_customer(stg_customers(b, carry=("_pos",)), carry=("_pos",)) for b in (first, second)]
-    return merge_batches(_store(spark, warehouse_dir, "customers"), "dim_customer", batches, "customer_id")
+    return merge_batches(table_store(spark, warehouse_dir, "customers"), "dim_customer", batches, "customer_id")
 
 
 def fact_orders_by_month(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,7 +57,7 @@ def fact_orders_by_month(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     # Range partitioning on (month, key): each task writes one or two month folders,
     # and a busy month is spread over many tasks instead of one.
     with_month = with_month.repartitionByRange(F.col("purchase_month"), F.col("order_item_key"))
-    stored = _store(spark, warehouse_dir, "fact-by-month").replace(
+    stored = table_store(spark, warehouse_dir, "fact-by-month").replace(
         "fact_orders_by_month", with_month, partition_by=["purchase_month"])
     return stored.select(*fact.columns, F.col("purchase_month").cast("date").alias("purchase_month"))
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.plans import marts
+from lodestar.plans.refresh import build_marts_into
+from lodestar.plans.staging import STAGING_MODELS, register_staging_views
 from lodestar.plans.warehouse import Warehouse
+from lodestar.sources.tables import table_store
 
 
 def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -33,27 +39,14 @@ def order_payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.order_payment_totals(Warehouse(spark, raw_dir).staging.order_payments)
 
 
-def _store(spark: SparkSession, warehouse_dir: str | None, purpose: str = "warehouse"):
-    from lodestar.session import new_work_dir
-    from lodestar.sources.tables import TableStore
-
-    return TableStore(spark, warehouse_dir or new_work_dir(spark, purpose))
-
-
 def _counts(named: list[tuple[str, DataFrame]], label: str) -> DataFrame:
     """One row per named frame with its row count, as one lazy union of counts."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
     parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias(label), "row_count") for n, df in named]
     return reduce(DataFrame.unionByName, parts)
 
 
 def build_staging_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register the five staging models as views over the raw tables and count them."""
-    from lodestar.plans.staging import STAGING_MODELS, register_staging_views
-
     w = Warehouse(spark, raw_dir)
     register_staging_views(w.staging)
     return _counts([(n, spark.table(n)) for n in STAGING_MODELS], "model_name")
@@ -64,9 +57,7 @@ def build_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = N
 
     Each mart replaces its previous version whole. Returns the store.
     """
-    from lodestar.plans.refresh import build_marts_into
-
-    store = _store(spark, warehouse_dir)
+    store = table_store(spark, warehouse_dir)
     build_marts_into(Warehouse(spark, raw_dir), store)
     return store
 
@@ -79,7 +70,7 @@ def build_warehouse_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str
 
 def _stored_mart(spark: SparkSession, raw_dir: str, name: str, warehouse_dir: str | None = None) -> DataFrame:
     w = Warehouse(spark, raw_dir)
-    return _store(spark, warehouse_dir).replace(name, w.mart(name))
+    return table_store(spark, warehouse_dir).replace(name, w.mart(name))
 
 
 def dim_customer(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

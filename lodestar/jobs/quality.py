@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.jobs.models import build_marts
 from lodestar.operators import quality as Q
 from lodestar.plans import checks as C
-from lodestar.plans.staging import STAGING_MODELS
 from lodestar.plans.marts import with_marts as _m
+from lodestar.plans.staging import STAGING_MODELS
 from lodestar.plans.warehouse import Warehouse
 from lodestar.sources.raw import read_raw
+from lodestar.sources.tables import table_store
 
 
 def _suites(spark: SparkSession, raw_dir: str, suites: dict) -> DataFrame:
@@ -136,16 +138,13 @@ def quarantine_items(items: DataFrame, store=None) -> tuple[DataFrame, DataFrame
 
 def quarantine_invalid_items(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store valid and quarantined raw items; return the quarantine with its reasons."""
-    from lodestar.jobs.models import _store
-
-    _, bad = quarantine_items(read_raw(spark, raw_dir, "raw_order_items"), _store(spark, warehouse_dir, "quarantine"))
+    store = table_store(spark, warehouse_dir, "quarantine")
+    _, bad = quarantine_items(read_raw(spark, raw_dir, "raw_order_items"), store)
     return bad.select("order_id", "order_item_id", "product_id", "price", "freight_value", "reasons")
 
 
 def _built_models(spark: SparkSession, raw_dir: str, warehouse_dir: str | None) -> dict[str, DataFrame]:
     """Staging views plus marts stored once, so the tests read built tables."""
-    from lodestar.jobs.models import build_marts
-
     w = Warehouse(spark, raw_dir)
     store = build_marts(spark, raw_dir, warehouse_dir)
     models = {name: w.staging.model(name) for name in STAGING_MODELS}

@@ -14,6 +14,7 @@ Counting modes differ on purpose: ``unique`` rule counts *rows* of repeated valu
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
@@ -21,7 +22,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import lookup_join
+from lodestar.operators.joins import anti_join, lookup_join
 
 
 @dataclass(frozen=True)
@@ -230,8 +231,6 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFr
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """``from_field`` per child row whose non-NULL key has no parent row."""
-    from lodestar.operators.joins import anti_join
-
     return anti_join(child.select(column), parent, column, field).select(F.col(column).alias("from_field"))
 
 
@@ -290,7 +289,5 @@ def suite_from_declaration(decl: dict, name: str | None = None) -> Suite:
 
 def load_suite(path: str, name: str | None = None) -> Suite:
     """Read a declared suite from a JSON file (a small configuration file)."""
-    import json
-
     with open(path, encoding="utf-8") as f:
         return suite_from_declaration(json.load(f), name)

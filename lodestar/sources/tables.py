@@ -18,6 +18,8 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestar.session import new_work_dir
+
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -121,3 +123,8 @@ class TableStore:
         view = view_name or name
         self.read(name).createOrReplaceTempView(view)
         return view
+
+
+def table_store(spark: SparkSession, root: str | None = None, purpose: str = "warehouse") -> TableStore:
+    """A ``TableStore`` at ``root``, or in a fresh folder below the session's work root."""
+    return TableStore(spark, root or new_work_dir(spark, purpose))

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import anti_join, bounded_broadcast, hot_keys, lookup_join
