@@ -49,7 +49,7 @@ def approx_price_quantiles_by_category(spark: SparkSession, raw_dir: str) -> Dat
     (items without a product fall under 'unknown')."""
     w = Warehouse(spark, raw_dir)
     products = w.dim_product.select("product_id", "category_name")
-    rows = lookup_join(w.staging.order_items.select("product_id", "price"), products, "product_id")
+    rows = lookup_join(w.staging.order_items.select("product_id", "price"), products, "product_id", probe=w.dim_product)
     rows = rows.withColumn("category", F.coalesce("category_name", F.lit("unknown")))
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return rows.groupBy("category").agg(F.count("*").alias("items"), q.alias("q")).select(

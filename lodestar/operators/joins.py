@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import math
+import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,37 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Share of the fact's rows above which a key is handled as hot in shuffle joins.
 DEFAULT_HOT_SHARE = 0.01
+# A date dimension has at most one row per calendar day: about 3.65 million days in
+# Spark's date range, a few tens of MB for the narrow key and date columns. Its
+# size is bounded by construction, so it is broadcast without a count.
+CALENDAR_DAYS_BOUND = 3_652_059
+
+# Row counts already taken, per probe DataFrame object (a frame is immutable, and the
+# entry goes with the frame), so one dimension checked twice in a plan is counted once.
+_counted: "weakref.WeakKeyDictionary" = weakref.WeakKeyDictionary()
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; stops counting after ``max_rows + 1``.
+
+    A count capped at ``cap`` rows is exact when it is below ``cap``, and otherwise
+    only shows that there are at least ``cap`` rows; both are remembered per frame.
+    """
+    known = _counted.get(df)
+    if known is not None:
+        n, exact = known
+        if exact or n > max_rows:
+            return n <= max_rows
+    cap = max_rows + 1
+    n = df.limit(cap).count()
+    _counted[df] = (n, n < cap)
+    return n <= max_rows
+
+
+def broadcast_calendar(dates: DataFrame) -> DataFrame:
+    """Broadcast a frame with at most one row per calendar day (see
+    ``CALENDAR_DAYS_BOUND``); no count is needed."""
+    return F.broadcast(dates)
 
 
 def bounded_broadcast(
@@ -33,8 +65,7 @@ def bounded_broadcast(
     ``probe`` is a frame with at least as many rows as ``df`` that is cheaper to count
     (a scan instead of an aggregate over it); the count stops after ``max_rows + 1``.
     """
-    n = (probe if probe is not None else df).limit(max_rows + 1).count()
-    if n <= max_rows:
+    if bounded_rows(probe if probe is not None else df, max_rows):
         return F.broadcast(df), True
     return df, False
 
@@ -61,13 +92,15 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on equal ``key`` (NULL never matches).
 
     Every matching pair is kept, so repeated dimension rows multiply fact rows, as an
     SQL join does. The strategy changes only the physical plan, never the rows.
+    ``probe`` is a cheaper frame with at least as many rows as ``dim`` to count.
     """
-    small, ok = bounded_broadcast(dim, max_broadcast_rows)
+    small, ok = bounded_broadcast(dim, max_broadcast_rows, probe)
     if ok:
         return fact.join(small, key, how)
     hot_values = hot_keys(fact, key, hot_share)

@@ -113,9 +113,9 @@ def fact_orders(
     items = stg_order_items.where(F.col("order_id").isNotNull()).select(
         "order_id", "order_item_id", "product_id", "price", "freight_value"
     )
-    items_keyed = lookup_join(items, dim_product_df.select("product_id", "product_key"), "product_id").drop(
-        "product_id"
-    )
+    items_keyed = lookup_join(
+        items, dim_product_df.select("product_id", "product_key"), "product_id", probe=dim_product_df
+    ).drop("product_id")
 
     totals = order_payment_totals(stg_order_payments).select(
         "order_id", F.col("total_payment_value").alias("payment_value")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.calendar import date_key, month_start
 from lodestar.functions.money import money_sum, money_sum_or_zero, safe_divide
 from lodestar.functions.text import category_label
-from lodestar.operators.joins import bounded_broadcast
+from lodestar.operators.joins import bounded_broadcast, broadcast_calendar
 from lodestar.plans.marts import with_marts
 
 EM_DASH = "—"
@@ -134,7 +134,7 @@ def star(
     dp = flt.date_predicate(F.col("full_date"))
     if dp is not None:
         d = d.where(dp)
-    d, _ = bounded_broadcast(d)
+    d = broadcast_calendar(d)
 
     c = customer_weights(dim_customer, flt)
     c, _ = bounded_broadcast(c, probe=dim_customer)
@@ -230,7 +230,7 @@ def filtered_star_rows(fact: DataFrame, dim_date: DataFrame, dim_customer: DataF
     dp = flt.date_predicate(F.col("full_date"))
     if dp is not None:
         d = d.where(dp)
-    d, _ = bounded_broadcast(d)
+    d = broadcast_calendar(d)
     c = dim_customer.select("customer_key", "state").where(F.col("customer_key").isNotNull())
     sp = flt.state_predicate(F.col("state"))
     if sp is not None:

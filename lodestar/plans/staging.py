@@ -7,6 +7,8 @@ the money filters of items and payments. Register them as views with
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,23 +93,23 @@ class Staging:
     def __init__(self, raw: RawTables):
         self.raw = raw
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return stg_orders(self.raw.orders)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return stg_customers(self.raw.customers)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return stg_products(self.raw.products)
 
-    @property
+    @cached_property
     def order_items(self) -> DataFrame:
         return stg_order_items(self.raw.order_items)
 
-    @property
+    @cached_property
     def order_payments(self) -> DataFrame:
         return stg_order_payments(self.raw.order_payments)
 

@@ -55,6 +55,7 @@ class RawTables:
         self.spark = spark
         self.base_dir = base_dir
         self._reader = reader or (lambda name: read_raw(spark, base_dir, name))
+        self._frames: dict[str, DataFrame] = {}
 
     @staticmethod
     def from_store(spark: SparkSession, store, names: dict[str, str] | None = None) -> "RawTables":
@@ -69,7 +70,10 @@ class RawTables:
         table = name if name.startswith("raw_") else f"raw_{name}"
         if table not in RAW_TABLES:
             raise AttributeError(name)
-        return self._reader(table)
+        # One frame per table, so every model reads the same relation.
+        if table not in self._frames:
+            self._frames[table] = self._reader(table)
+        return self._frames[table]
 
 
 def row_position() -> Column:

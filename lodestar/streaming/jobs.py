@@ -149,7 +149,7 @@ def facts_from_pairs(spark: SparkSession, sink: str, w: Warehouse) -> DataFrame:
     totals read as tables now."""
     pairs = spark.read.parquet(sink)
     keyed = pairs.join(w.dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
-    keyed = lookup_join(keyed, w.dim_product.select("product_id", "product_key"), "product_id")
+    keyed = lookup_join(keyed, w.dim_product.select("product_id", "product_key"), "product_id", probe=w.dim_product)
     totals = marts.order_payment_totals(w.staging.order_payments).select(
         "order_id", F.col("total_payment_value").alias("payment_value"))
     return keyed.join(totals, "order_id", "left").select(

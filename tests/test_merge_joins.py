@@ -34,3 +34,13 @@ def test_anti_join_ignores_null_keys(spark):
     child = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     parent = spark.createDataFrame([("a",), (None,)], "k string")
     assert rows(anti_join(child, parent, "k")) == [("b",)]
+
+
+def test_row_bound_memo_is_exact(spark):
+    from lodestar.operators.joins import bounded_rows
+
+    df = spark.range(10)
+    assert not bounded_rows(df, 5)
+    assert bounded_rows(df, 10)
+    assert not bounded_rows(df, 9)
+    assert bounded_rows(df, 100)
