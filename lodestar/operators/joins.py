@@ -90,16 +90,19 @@ def lookup_join(
     dim: DataFrame,
     key: str,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    max_broadcast_rows: int | None = None,
+    hot_share: float | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on equal ``key`` (NULL never matches).
 
     Every matching pair is kept, so repeated dimension rows multiply fact rows, as an
     SQL join does. The strategy changes only the physical plan, never the rows.
-    ``probe`` is a cheaper frame with at least as many rows as ``dim`` to count.
+    ``probe`` is a cheaper frame with at least as many rows as ``dim`` to count. The
+    bounds default to the module's ``DEFAULT_BROADCAST_ROWS`` and ``DEFAULT_HOT_SHARE``.
     """
+    max_broadcast_rows = DEFAULT_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    hot_share = DEFAULT_HOT_SHARE if hot_share is None else hot_share
     small, ok = bounded_broadcast(dim, max_broadcast_rows, probe)
     if ok:
         return fact.join(small, key, how)
