@@ -12,8 +12,9 @@ the columns:
   declared), with regular-expression guards so ``1d`` is not a number and ``y`` is not
   a boolean.
 
-Reading uses ``multiLine`` by default because quoted fields may hold line breaks;
-that reads each file in one task, so large exports should be split into many files.
+Quoted fields may hold line breaks, which needs ``multiLine`` parsing (one task per
+file). A first, splittable scan looks for such fields, and files are split across
+tasks whenever there are none.
 Malformed rows are kept in a ``_corrupt_record`` column and reported, never dropped.
 """
 
@@ -56,12 +57,25 @@ def _reader(spark: SparkSession, multi_line: bool):
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def has_multiline_fields(spark: SparkSession, path: str) -> bool:
+    """True if some quoted field spans lines: some physical line holds an odd number
+    of double quotes (a closed field and a doubled inner quote each add an even
+    number). One parallel, splittable scan that stops at the first such line."""
+    lines = spark.read.text(path)
+    odd = (F.size(F.split(F.col("value"), '"')) % 2) == 0
+    return lines.where(odd).limit(1).count() > 0
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read a headed CSV with every column as text, headers normalised.
 
     The header is read first; the data is then read with an all-text schema in header
     order (plus ``_corrupt_record`` for rows that do not parse), and renamed.
+    ``multi_line=None`` turns multi-line parsing (one task per file) on only when a
+    quoted field spans lines; otherwise files are split across tasks.
     """
+    if multi_line is None:
+        multi_line = has_multiline_fields(spark, path)
     header = _reader(spark, multi_line).csv(path).columns
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))] +
                           [T.StructField(CORRUPT, T.StringType())])
@@ -190,7 +204,7 @@ def load_csv(
     table: str,
     timestamp_columns=(),
     text_columns=(),
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     fail_on_unparsable: bool = True,
 ) -> LoadedTable:
     """Read, null tokens, infer and cast one CSV table (no write).

@@ -71,3 +71,12 @@ def test_bulk_export(spark, tmp_path):
     df = spark.createDataFrame([("a,b", 'x"y', " lead ", None, "São")], "a string, b string, c string, d string, e string")
     lines = [r["line"] for r in loading.bulk_export_lines(spark, df, str(tmp_path / "out")).collect()]
     assert lines == ['"a,b","x""y", lead ,\\N,São']
+
+
+def test_multiline_detection(spark, tmp_path):
+    plain = _write(tmp_path, "p.csv", 'a,b\n"x ""q"" y",2\nz,3\n')
+    spanning = _write(tmp_path, "s.csv", 'a,b\n"line1\nline2",2\n')
+    assert not csvsrc.has_multiline_fields(spark, plain)
+    assert csvsrc.has_multiline_fields(spark, spanning)
+    assert [tuple(r)[:2] for r in csvsrc.read_csv_text(spark, plain).collect()] == [('x "q" y', "2"), ("z", "3")]
+    assert [tuple(r)[:2] for r in csvsrc.read_csv_text(spark, spanning).collect()] == [("line1\nline2", "2")]
