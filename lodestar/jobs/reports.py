@@ -16,7 +16,7 @@ from lodestar.plans.warehouse import StoredWarehouse, Warehouse
 from lodestar.sources.tables import TableStore
 
 
-def _warehouse(spark: SparkSession, raw_dir: str, marts_dir: str | None = None):
+def open_warehouse(spark: SparkSession, raw_dir: str, marts_dir: str | None = None):
     """The lazy warehouse over ``raw_dir``, or the published marts in ``marts_dir``."""
     if marts_dir:
         return StoredWarehouse(spark, TableStore(spark, marts_dir))
@@ -28,48 +28,48 @@ def _star(w, flt: R.ReportFilter = R.NO_FILTER, **kw) -> DataFrame:
 
 
 def report_states(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    return R.states(_warehouse(spark, raw_dir, marts_dir).dim_customer)
+    return R.states(open_warehouse(spark, raw_dir, marts_dir).dim_customer)
 
 
 def report_date_bounds(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    return R.date_bounds(_warehouse(spark, raw_dir, marts_dir).dim_date)
+    return R.date_bounds(open_warehouse(spark, raw_dir, marts_dir).dim_date)
 
 
 def report_kpis(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    return R.kpis(_star(_warehouse(spark, raw_dir, marts_dir)))
+    return R.kpis(_star(open_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_kpis_filtered(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2017-01-01", end="2017-12-31", states=("SP", "RJ")
 ) -> DataFrame:
-    return R.kpis(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
+    return R.kpis(_star(open_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
 def report_monthly_trend(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    return R.monthly_trend(_star(_warehouse(spark, raw_dir, marts_dir)))
+    return R.monthly_trend(_star(open_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_monthly_trend_filtered(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2017-03-15", end="2018-02-10", states=("SP", "MG", "PR")
 ) -> DataFrame:
-    return R.monthly_trend(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
+    return R.monthly_trend(_star(open_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
 def report_state_revenue(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    return R.state_revenue(_star(_warehouse(spark, raw_dir, marts_dir)))
+    return R.state_revenue(_star(open_warehouse(spark, raw_dir, marts_dir)))
 
 
 def report_state_revenue_filtered(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2018-01-01", end="2018-06-30", states=()
 ) -> DataFrame:
-    return R.state_revenue(_star(_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
+    return R.state_revenue(_star(open_warehouse(spark, raw_dir, marts_dir), R.ReportFilter.of(start, end, states)))
 
 
 def report_top_categories(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, n: int = 10) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.top_categories(R.with_category(_star(w), w.dim_product), n)
 
 
@@ -77,12 +77,12 @@ def report_top_categories_filtered(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2018-01-01", end="2018-08-31", states=("RJ", "BA", "DF"), n: int = 10
 ) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.top_categories(R.with_category(_star(w, R.ReportFilter.of(start, end, states)), w.dim_product), n)
 
 
 def report_top_category(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.top_category_label(R.with_category(_star(w), w.dim_product))
 
 
@@ -90,20 +90,20 @@ def filtered_star_rows(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2017-06-01", end="2018-05-31", states=("SP", "RJ", "MG", "RS")
 ) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.filtered_star_rows(w.fact_orders, w.dim_date, w.dim_customer, R.ReportFilter.of(start, end, states))
 
 
 def revenue_by_weekday(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.weekday_revenue(_star(w, date_columns=("full_date", "day_of_week", "day_name", "is_weekend")))
 
 
 def revenue_by_category_month(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.category_month_revenue(R.with_category(_star(w), w.dim_product))
 
 
 def product_revenue_top(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, n: int = 20) -> DataFrame:
-    w = _warehouse(spark, raw_dir, marts_dir)
+    w = open_warehouse(spark, raw_dir, marts_dir)
     return R.product_revenue_top(_star(w), w.dim_product, n)
