@@ -8,8 +8,6 @@ partition and never a whole group in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +58,15 @@ def heavy_hitter_products(spark: SparkSession, raw_dir: str, min_share: float =
     """Products holding at least ``min_share`` of all item rows, with their row counts.
 
     One grouped count with map-side combining (one partial count per product and
-    partition); the threshold is applied to the combined counts, so only the few
-    heavy keys leave the executors. These are the keys to split off in joins.
+    partition; NULL products form one group so the total covers every row). The total
+    is a scalar subquery over the same counts, which reuses their shuffle, and only
+    the few heavy keys leave the executors. These are the keys to split off in joins.
     """
     items = Warehouse(spark, raw_dir).raw.order_items
-    n = items.count()
-    threshold = max(1, math.ceil(min_share * n))
-    return (items.where(F.col("product_id").isNotNull())
-            .groupBy("product_id").agg(F.count("*").alias("approx_rows"))
-            .where(F.col("approx_rows") >= threshold))
+    counted = items.groupBy("product_id").agg(F.count("*").alias("approx_rows"))
+    total = counted.agg(F.sum("approx_rows")).scalar()
+    threshold = F.greatest(F.lit(1), F.ceil(total * F.lit(min_share)))
+    return counted.where(F.col("product_id").isNotNull() & (F.col("approx_rows") >= threshold))
 
 
 def sampled_state_revenue(spark: SparkSession, raw_dir: str, fraction: float = 0.1, seed: int | None = None) -> DataFrame:

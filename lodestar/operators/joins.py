@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import math
 import weakref
 
 from pyspark.sql import DataFrame
@@ -73,15 +72,13 @@ def bounded_broadcast(
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
     """Values of ``key`` holding at least ``min_share`` of ``df``'s non-NULL-key rows.
 
-    One count and one ``groupBy`` with map-side partial counts; at most
-    ``1 / min_share`` values come back, which bounds what is later broadcast.
+    One grouped count with map-side partial counts; the total is a scalar subquery
+    over the same counts, so both read one shuffle. At most ``1 / min_share`` values
+    come back, which bounds what is later broadcast.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(math.ceil(min_share * total)))
-    counted = keyed.groupBy(key).agg(F.count("*").alias("_rows"))
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    total = counted.agg(F.sum("_rows")).scalar()
+    threshold = F.greatest(F.lit(1), F.ceil(total * F.lit(min_share)))
     return [r[key] for r in counted.where(F.col("_rows") >= threshold).select(key).collect()]
 
 
