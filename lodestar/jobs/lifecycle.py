@@ -11,15 +11,14 @@ from lodestar.operators.merge import latest_per_key, upsert
 from lodestar.plans import marts
 from lodestar.plans.staging import stg_customers
 from lodestar.plans.warehouse import Warehouse
-from lodestar.sources.raw import read_raw, with_row_number
+from lodestar.sources.raw import numbered_rows, read_raw
 from lodestar.sources.tables import TableStore, table_store
 
 
 def split_in_row_order(df: DataFrame, position: str = "_pos") -> tuple[DataFrame, DataFrame]:
     """Split a stored table into its first ``floor(n/2)`` rows and the rest, in row
     order. Adds ``position`` (the global row number) to both halves."""
-    numbered = with_row_number(df, position)
-    n = numbered.count()
+    numbered, n = numbered_rows(df, position)
     half = n // 2
     return numbered.where(F.col(position) < half), numbered.where(F.col(position) >= half)
 

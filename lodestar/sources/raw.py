@@ -85,11 +85,13 @@ def row_position() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
-def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
-    """Add the 0-based global row number of each row of a stored table, in row order.
+def numbered_rows(df: DataFrame, name: str = "row_number") -> tuple[DataFrame, int]:
+    """Add the 0-based global row number of each row of a stored table, in row order,
+    and return the table's row count with it.
 
     Per-file row counts (one row per file, tiny) are turned into offsets and joined
-    back; the data itself is never sorted or moved to one task.
+    back; the data itself is never sorted or moved to one task, and the total comes
+    from the same counts.
     """
     spark = df.sparkSession
     tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
@@ -99,8 +101,14 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
         offsets.append((r["_file"], acc))
         acc += r["_n"]
     off_df = spark.createDataFrame(offsets, "_file string, _offset long")
-    return (
+    numbered = (
         tagged.join(F.broadcast(off_df), "_file")
         .withColumn(name, F.col("_offset") + F.col("_row"))
         .drop("_file", "_row", "_offset")
     )
+    return numbered, acc
+
+
+def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
+    """``df`` with its 0-based global row number in row order (see ``numbered_rows``)."""
+    return numbered_rows(df, name)[0]
