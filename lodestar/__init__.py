@@ -1,0 +1 @@
+"""lodestar: a dimensional sales warehouse built as Spark DataFrame jobs."""

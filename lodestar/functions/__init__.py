@@ -1,0 +1 @@
+"""Column expressions: text cleaning, surrogate keys, calendar attributes, money sums."""
