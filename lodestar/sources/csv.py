@@ -206,11 +206,14 @@ def load_csv(
     text_columns=(),
     multi_line: bool | None = None,
     fail_on_unparsable: bool = True,
+    fail_on_malformed: bool = True,
 ) -> LoadedTable:
     """Read, null tokens, infer and cast one CSV table (no write).
 
     Raises ``LoadError`` when a declared timestamp value does not parse (unless
-    ``fail_on_unparsable`` is False, which loads it as NULL and reports the count).
+    ``fail_on_unparsable`` is False, which loads it as NULL and reports the count) or
+    when a row does not parse, e.g. has too many fields (unless ``fail_on_malformed``
+    is False, which keeps the parsed fields and reports the count).
     """
     text = null_tokens(read_csv_text(spark, path, multi_line))
     ts = [c for c in timestamp_columns if c in text.columns]
@@ -223,6 +226,8 @@ def load_csv(
     unparsable = {c: found[f"x_{c}"] for c in ts}
     if fail_on_unparsable and any(unparsable.values()):
         raise LoadError(f"{table}: unparsable timestamps {unparsable}")
+    if fail_on_malformed and found["x__bad"]:
+        raise LoadError(f"{table}: {found['x__bad']} malformed rows (wrong number of fields)")
     typed = text.select(*[_typed(c, t) for c, t in plan.types.items()])
     return LoadedTable(table, typed, plan, found["x__bad"], unparsable)
 

@@ -80,3 +80,14 @@ def test_multiline_detection(spark, tmp_path):
     assert csvsrc.has_multiline_fields(spark, spanning)
     assert [tuple(r)[:2] for r in csvsrc.read_csv_text(spark, plain).collect()] == [('x "q" y', "2"), ("z", "3")]
     assert [tuple(r)[:2] for r in csvsrc.read_csv_text(spark, spanning).collect()] == [("line1\nline2", "2")]
+
+
+def test_malformed_rows_and_guarded_inference(spark, tmp_path):
+    path = _write(tmp_path, "m.csv", "a,b\n1,2\n3,4,5\n")
+    with pytest.raises(csvsrc.LoadError, match="malformed"):
+        csvsrc.load_csv(spark, path, "m")
+    kept = csvsrc.load_csv(spark, path, "m", fail_on_malformed=False)
+    assert kept.malformed_rows == 1
+    odd = _write(tmp_path, "g.csv", "a,b\n1d,y\n2,n\n")
+    plan = csvsrc.infer_types(csvsrc.read_csv_text(spark, odd))
+    assert plan.types == {"a": "string", "b": "string"}
