@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lodestar.functions.calendar import month_start
 from lodestar.jobs.reports import _star
 from lodestar.plans import reports as R
-from lodestar.plans.marts import with_marts
 from lodestar.plans.staging import with_staging
 from lodestar.plans.warehouse import Warehouse
 
@@ -65,12 +64,10 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the analyses over the raw tables.
-REVENUE_BY_STATE_MONTH_SQL = with_marts("""
-SELECT CAST(date_trunc('month', dd.full_date) AS DATE) AS month, dc.state, SUM(fo.price) AS revenue,
-       COUNT(DISTINCT fo.order_id) AS orders
-FROM fact_orders fo JOIN dim_date dd ON fo.date_key = dd.date_key
-JOIN dim_customer dc ON fo.customer_key = dc.customer_key
-GROUP BY 1, 2""")
+REVENUE_BY_STATE_MONTH_SQL = R.with_star("""
+SELECT CAST(date_trunc('month', full_date) AS DATE) AS month, state, SUM(price) AS revenue,
+       COUNT(DISTINCT order_id) AS orders
+FROM star GROUP BY month, state""")
 
 SELLER_SHIPPING_DELAYS_SQL = with_staging("""
 SELECT i.seller_id, COUNT(*) AS shipped_items,

@@ -136,7 +136,8 @@ def fact_orders(
 
 
 # The marts in DuckDB SQL over the staging CTEs; an independent statement of the
-# models (the fact is written as plain lookups, including the date lookup).
+# models, with the fact assembled as the Spark plan does it (order-level customer
+# keys, item-level product keys, computed date key, payments totalled first).
 MARTS_CTES_SQL = r"""
 dim_customer AS (
     SELECT md5(customer_id) AS customer_key, customer_id, customer_unique_id, zip_code_prefix, city, state
@@ -156,16 +157,27 @@ dim_date AS (
 payment_totals AS (
     SELECT order_id, sum(payment_value) AS total_payment_value, count(*) AS payment_count
     FROM stg_order_payments GROUP BY order_id),
+keyed_orders AS (
+    -- order level: status, computed date key, customer key (one row per customer row)
+    SELECT s.order_id, s.order_status,
+           CAST(strftime(CAST(s.purchased_at AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
+           k.customer_key
+    FROM stg_orders AS s
+    LEFT JOIN (SELECT customer_id, customer_key FROM dim_customer) AS k USING (customer_id)
+    WHERE s.order_id IS NOT NULL),
+keyed_items AS (
+    -- item level: product key (one row per product row)
+    SELECT t.order_id, t.order_item_id, t.price, t.freight_value, k.product_key
+    FROM stg_order_items AS t
+    LEFT JOIN (SELECT product_id, product_key FROM dim_product) AS k USING (product_id)
+    WHERE t.order_id IS NOT NULL),
 fact_orders AS (
-    SELECT md5(oi.order_id || '-' || CAST(oi.order_item_id AS VARCHAR)) AS order_item_key,
-           oi.order_id, oi.order_item_id, o.order_status, dc.customer_key, dp.product_key,
-           dd.date_key, oi.price, oi.freight_value, p.total_payment_value AS payment_value
-    FROM stg_order_items oi
-    JOIN stg_orders o ON oi.order_id = o.order_id
-    LEFT JOIN payment_totals p ON o.order_id = p.order_id
-    LEFT JOIN dim_customer dc ON o.customer_id = dc.customer_id
-    LEFT JOIN dim_product dp ON oi.product_id = dp.product_id
-    LEFT JOIN dim_date dd ON CAST(o.purchased_at AS DATE) = dd.full_date)
+    SELECT md5(ki.order_id || '-' || CAST(ki.order_item_id AS VARCHAR)) AS order_item_key,
+           ki.order_id, ki.order_item_id, ko.order_status, ko.customer_key, ki.product_key,
+           ko.date_key, ki.price, ki.freight_value, pt.total_payment_value AS payment_value
+    FROM keyed_items AS ki
+    JOIN keyed_orders AS ko USING (order_id)
+    LEFT JOIN payment_totals AS pt USING (order_id))
 """
 
 
