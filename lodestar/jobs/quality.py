@@ -365,3 +365,29 @@ RUN_EXPECTATION_SUITES_SQL = " UNION ALL ".join(
                                                                 ("not_null", "payment_value"),
                                                                 ("min_between", "payment_value"),
                                                                 ("in_set", "payment_type"), ("row_count", None)]))
+
+
+def _model_tests_sql() -> str:
+    rows = []
+    for model, cols in C.MODEL_NOT_NULL.items():
+        for c in cols:
+            rows.append(f"SELECT '{model}' AS model, 'not_null' AS test_type, '{c}' AS column_name, "
+                        f"COUNT(*) FILTER (WHERE {c} IS NULL) AS failures FROM {model}")
+    for model, cols in C.MODEL_UNIQUE.items():
+        for c in cols:
+            rows.append(f"SELECT '{model}', 'unique', '{c}', (SELECT COUNT(*) FROM (SELECT {c} FROM {model} "
+                        f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1))")
+    for model, (c, values) in C.MODEL_ACCEPTED.items():
+        allowed = ", ".join(f"'{v}'" for v in values)
+        rows.append(f"SELECT '{model}', 'accepted_values', '{c}', COUNT(DISTINCT {c}) FILTER "
+                    f"(WHERE {c} IS NOT NULL AND {c} NOT IN ({allowed})) FROM {model}")
+    for child, c, parent, field in C.MODEL_RELATIONSHIPS:
+        rows.append(f"SELECT '{child}', 'relationships', '{c}', COUNT(*) FROM {child} AS x "
+                    f"WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} AS y WHERE y.{field} = x.{c})")
+    body = " UNION ALL ".join(rows)
+    return _m(f"SELECT model, test_type, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
+              f"FROM ({body})")
+
+
+# The 44 model tests in DuckDB SQL over the models, generated from the same declarations.
+RUN_MODEL_TESTS_SQL = _model_tests_sql()

@@ -48,6 +48,7 @@ CASES = [
     (quality.validate_raw_tables, quality.VALIDATE_RAW_TABLES_SQL),
     (quality.failure_cases, quality.FAILURE_CASES_SQL),
     (quality.run_expectation_suites, quality.RUN_EXPECTATION_SUITES_SQL),
+    (quality.run_model_tests, quality.RUN_MODEL_TESTS_SQL),
     (quality.check_required, quality.CHECK_REQUIRED_SQL),
     (quality.check_unique_rows, quality.CHECK_UNIQUE_ROWS_SQL),
     (quality.check_in_set, quality.CHECK_IN_SET_SQL),
