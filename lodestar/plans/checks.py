@@ -116,25 +116,44 @@ def _test_row(model: str, test_type: str, column: str, failures: Column) -> list
             F.lit(column).alias("column_name"), failures.cast("long").alias("failures")]
 
 
+def _unique_failures(df: DataFrame, cols) -> DataFrame:
+    """One row with, per column, the number of its non-NULL values held by more than
+    one row. Several columns share one scan: a grouping-sets aggregation counts each
+    column's values in its own grouping set."""
+    if len(cols) == 1:
+        c = cols[0]
+        return Q.unique_values(df, c).agg(F.count("*").alias(f"u_{c}"))
+    counted = df.groupingSets([[c] for c in cols], *cols).agg(
+        F.count("*").alias("_n"), *[F.grouping(c).alias(f"_g{i}") for i, c in enumerate(cols)])
+    repeated = counted.where(F.col("_n") > 1)
+    return repeated.agg(*[F.count_if((F.col(f"_g{i}") == 0) & F.col(c).isNotNull()).alias(f"u_{c}")
+                          for i, c in enumerate(cols)])
+
+
 def model_tests(models: dict[str, DataFrame]) -> DataFrame:
     """Run the 44 model tests; one row per test with its violation count.
 
-    Not-null tests of a model share one aggregation pass; each unique test is one
-    grouped count; accepted values count distinct failing values; relationships
+    Per model, the not-null tests and the accepted-values test share one aggregation
+    pass, and the unique tests share one grouping-sets aggregation; relationships
     count child rows without a parent (an anti-join).
     """
     parts = []
     for model, cols in MODEL_NOT_NULL.items():
-        nulls = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in cols]
+        accepted = MODEL_ACCEPTED.get(model)
+        if accepted:
+            c, values = accepted
+            failing = F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)), F.col(c))
+            aggs.append(F.count_distinct(failing).alias("accepted"))
+        one = models[model].agg(*aggs)
         for c in cols:
-            parts.append(nulls.select(_test_row(model, "not_null", c, F.col(c))))
+            parts.append(one.select(_test_row(model, "not_null", c, F.col(f"n_{c}"))))
+        if accepted:
+            parts.append(one.select(_test_row(model, "accepted_values", accepted[0], F.col("accepted"))))
     for model, cols in MODEL_UNIQUE.items():
+        dup = _unique_failures(models[model], cols)
         for c in cols:
-            n = Q.unique_values(models[model], c).agg(F.count("*").alias("n"))
-            parts.append(n.select(_test_row(model, "unique", c, F.col("n"))))
-    for model, (c, values) in MODEL_ACCEPTED.items():
-        n = Q.accepted_values(models[model], c, values).agg(F.count("*").alias("n"))
-        parts.append(n.select(_test_row(model, "accepted_values", c, F.col("n"))))
+            parts.append(dup.select(_test_row(model, "unique", c, F.col(f"u_{c}"))))
     for child, c, parent, field in MODEL_RELATIONSHIPS:
         n = Q.relationships(models[child], c, models[parent], field).agg(F.count("*").alias("n"))
         parts.append(n.select(_test_row(child, "relationships", c, F.col("n"))))
