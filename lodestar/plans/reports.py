@@ -148,11 +148,12 @@ def with_category(star_rows: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add ``category`` (raw category, 'unknown' without a product) and fold the
     product multiplicity into ``weight``."""
     p, _ = bounded_broadcast(product_weights(dim_product), probe=dim_product)
-    return (
-        star_rows.join(p, "product_key", "left")
-        .withColumn("category", F.coalesce(F.col("category_name"), F.lit("unknown")))
-        .withColumn("weight", F.col("weight") * F.coalesce(F.col("product_weight"), F.lit(1)))
-        .drop("category_name", "product_weight")
+    joined = star_rows.join(p, "product_key", "left")
+    keep = [c for c in star_rows.columns if c != "weight"]
+    return joined.select(
+        *keep,
+        F.coalesce(F.col("category_name"), F.lit("unknown")).alias("category"),
+        (F.col("weight") * F.coalesce(F.col("product_weight"), F.lit(1))).alias("weight"),
     )
 
 
