@@ -79,15 +79,16 @@ class RawTables:
 def row_position() -> Column:
     """Position of a row in its stored table: (file path, row index within the file).
 
-    Files are named in write order, so ordering by this struct is the table's row
-    order on any number of files, without pulling rows into one partition.
+    A table's row order is taken as file-name order, then row order within a file;
+    for a table written by one Spark job that is the order of its part files.
+    Ordering by this struct needs no single partition.
     """
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def numbered_rows(df: DataFrame, name: str = "row_number") -> tuple[DataFrame, int]:
-    """Add the 0-based global row number of each row of a stored table, in row order,
-    and return the table's row count with it.
+    """Add the 0-based global row number of each row of a stored table, in row order
+    (file-name order, then row order within a file), and return the row count with it.
 
     Per-file row counts (one row per file, tiny) are turned into offsets and joined
     back; the data itself is never sorted or moved to one task, and the total comes
