@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import hash_words, split_words, text_bytes
+from lodestar.llm.words import hash_words, small_batches, split_words, text_bytes
 
 MIN_COVERAGE = 0.9
 # Notices as their licenses word them, by SPDX identifier; one license may have several.
@@ -96,7 +96,7 @@ def find_notices(docs: DataFrame, notices=NOTICES, min_coverage: float = MIN_COV
 
     def scan(batches):
         known = [(name, _words(pa.array([text]))[-1]) for name, text in notices]
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             data, offsets, starts, ends, first, words = _words(batch.column(1))
             rows = []
             for name, notice in known:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import hash_words, mix, split_words, text_bytes
+from lodestar.llm.words import hash_words, mix, small_batches, split_words, text_bytes
 
 # Rows of the table, shared by words and byte runs.
 BUCKETS = 1 << 17
@@ -151,7 +151,7 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
 
     def run(batches):
         trained = QualityModel(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(trained.score(batch.column(1)))],
                                              ["doc_id", "score"])
 
@@ -164,7 +164,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float, text_col:
 
     def run(batches):
         trained = QualityModel(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches, place):
             yield batch.filter(pa.array(trained.score(batch.column(place)) >= min_score))
 
     return docs.mapInArrow(run, docs.schema)

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.words import SPACE, hash_ranges, text_bytes
+from lodestar.llm.words import SPACE, hash_ranges, small_batches, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
@@ -293,7 +293,7 @@ def encode_shards(docs: DataFrame, path: str, vocabulary: str, order: list[Colum
                 "planes": [p.tobytes() for p in tokens.planes], "ranks": [r.tobytes() for r in tokens.ranks],
             }], SHARD_ARROW)
 
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             tokens, stops = encoder.encode(batch.column(1))
             tokens = np.insert(tokens, stops, end_id)
             stops = stops + np.arange(1, len(stops) + 1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -33,6 +34,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def small_batches(batches, column: int, max_bytes: int = 4 << 20):
+    """The rows of ``batches`` in batches of at most ``max_bytes`` of text, or of one row.
+
+    This bounds what numpy needs beside the text; an Arrow batch is bounded in rows only."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        lo = 0
+        while lo < batch.num_rows:
+            before = ends[lo - 1] if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows (NULL: empty)."""
     if isinstance(column, pa.ChunkedArray):
