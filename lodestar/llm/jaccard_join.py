@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
 from lodestar.llm.scratch import Scratch
-from lodestar.llm.words import hash_words, mix, shingles, split_words, text_bytes
+from lodestar.llm.words import hash_words, mix, shingles, small_batches, split_words, text_bytes
 
 # A shingle is frequent if at least this share of the documents holds it. A document has
 # a bounded number of shingles on average, so the table of frequent shingles has at most
@@ -43,6 +43,10 @@ FREQUENT_SHARE = 0.001
 GROUP_SIZE = 3
 # Turns in which documents are compared with single hubs before all remaining pairs are.
 HUB_ROUNDS = 1
+# Text whose shingles are counted together; a larger piece finds frequent ones more surely.
+COUNT_BYTES = 16 << 20
+# Parts that a set's shingles are dealt into for a first comparison of two sets.
+PROFILE = 64
 # Ids up to this number are sent to all tasks to pick their texts (8 bytes each).
 BROADCAST_IDS = 4_000_000
 
@@ -99,7 +103,7 @@ def _frequent(docs: DataFrame, width: int, share: float) -> np.ndarray:
     overall does so in some batch), so the counts may fall short but cover all texts."""
 
     def count(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 0, COUNT_BYTES):
             values, at = shingle_sets(batch.column(0), width)
             found, times = np.unique(values, return_counts=True)
             keep = times >= max(2, share * (len(at) - 1))
@@ -113,12 +117,13 @@ def _frequent(docs: DataFrame, width: int, share: float) -> np.ndarray:
 
 
 def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, n, low, high, entries``: set size, set digest and index entries of each text."""
+    """``id, n, low, high, profile, entries``: set size, set digest, sizes of the set's parts
+    and index entries of each text."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches):
         common = table.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             values, at = shingle_sets(batch.column(1), width)
             if len(common):
                 is_common = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
@@ -132,22 +137,26 @@ def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
                 high[filled] = np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), at[:-1][filled])
             entries = [signatures(values[a:b][~is_common[a:b]], values[a:b][is_common[a:b]], percent)
                        if b > a else values[:0] for a, b in zip(at[:-1], at[1:])]
+            row = np.repeat(np.arange(len(n)), n) * PROFILE
+            profile = np.bincount(row + (mix(values) % np.uint64(PROFILE)).astype(np.int64), minlength=len(n) * PROFILE)
             ends = np.zeros(len(n) + 1, np.int32)
             np.cumsum([len(e) for e in entries], out=ends[1:])
             flat = np.concatenate(entries) if entries else values[:0]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * PROFILE),
+                                          pa.array(profile.astype(np.int32))),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                ["id", "n", "low", "high", "entries"])
+                ["id", "n", "low", "high", "profile", "entries"])
 
-    return docs.mapInArrow(index, "id long, n long, low long, high long, entries array<long>")
+    return docs.mapInArrow(index, "id long, n long, low long, high long, profile array<int>, entries array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id, shingles`` of the texts whose id is in ``ids`` (column ``id``)."""
 
     def sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             values, at = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)),
@@ -158,13 +167,23 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
 
 
+def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` that the sizes of their sets' parts don't rule out.
+
+    Sets differ in at least as many shingles as the sizes of their parts do."""
+    side = lambda id_, n, p: index.select(F.col("id").alias(id_), F.col("n").alias(n), F.col("profile").alias(p))
+    both = pairs.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b")
+    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
 def _fits(n: str, m: str, percent: int) -> Column:
@@ -219,12 +238,16 @@ def near_duplicates(
                .select("id", "n", F.explode("entries").alias("entry")))
     ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
     open_ = scratch.keep("open-0", entries.join(ends.select("entry"), "entry").withColumn("component", F.col("id")))
-    sets = scratch.keep("sets", _sets_of(named, open_.select("id").distinct(), width))
+    profiles = known.select("id", "n", "profile")
 
     links = copies
     for turn in range(1, HUB_ROUNDS + 2):
         pairs = _hub_pairs(open_, percent, turn) if turn <= HUB_ROUNDS else _cross_pairs(open_, percent)
+        pairs = scratch.keep(f"pairs-{turn}", _plausible(pairs, profiles, percent))
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = scratch.keep(f"sets-{turn}", _sets_of(named, ids, width))
         found = scratch.keep(f"found-{turn}", _verified(pairs, sets, percent))
+        scratch.drop(f"sets-{turn}")
         groups = scratch.keep(f"groups-{turn}", components(links.union(found), scratch, f"turn-{turn}"))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         if turn <= HUB_ROUNDS:
@@ -233,8 +256,7 @@ def near_duplicates(
             ends = placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
             open_ = scratch.keep(f"open-{turn}", placed.join(ends.where("lo != hi").select("entry"), "entry"))
             scratch.drop(f"open-{turn - 1}")
-    final = groups
-    result = index.select("id", "n").join(final.withColumnRenamed("node", "id"), "id", "left")
+    result = index.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
     return result.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                          F.coalesce("component", "id").alias("component_id"))
 
