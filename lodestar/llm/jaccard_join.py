@@ -44,7 +44,7 @@ GROUP_SIZE = 3
 # Turns in which documents are compared with single hubs before all remaining pairs are.
 HUB_ROUNDS = 1
 # Text whose shingles are counted together; a larger piece finds frequent ones more surely.
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 4 << 20
 # Parts that a set's shingles are dealt into for a first comparison of two sets.
 PROFILE = 64
 # Ids up to this number are sent to all tasks to pick their texts (8 bytes each).

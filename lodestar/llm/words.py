@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def small_batches(batches, column: int, max_bytes: int = 4 << 20):
+def small_batches(batches, column: int, max_bytes: int = 1 << 20):
     """The rows of ``batches`` in batches of at most ``max_bytes`` of text, or of one row.
 
     This bounds what numpy needs beside the text; an Arrow batch is bounded in rows only."""
