@@ -1,9 +1,8 @@
 """Money aggregation.
 
 Amounts are stored as doubles. Summing doubles gives different last bits for
-different partitionings, which breaks reproducible rebuilds. ``money_sum`` sums
-exact integers of ``10**scale`` units (cents by default) as a ``long`` -- exact,
-order independent and still code-generated -- and converts back to a double once.
+different partitionings, which breaks reproducible rebuilds. ``money_sum`` adds
+exact decimals, which is independent of order, and converts back to a double once.
 """
 
 from __future__ import annotations
@@ -11,22 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 2
+# Eight places hold every amount that a double gives to a hundred-millionth of a unit.
+MONEY_TYPE = "decimal(28,8)"
 
 
-def money_units(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """The amount as an exact count of ``10**-scale`` units; NaN and NULL give NULL."""
-    return F.when(~F.isnan(c), F.round(c * (10**scale))).cast("long")
+def money(c: Column) -> Column:
+    """The amount as an exact decimal; NaN and NULL give NULL."""
+    return F.when(~F.isnan(c), c).cast(MONEY_TYPE)
 
 
-def money_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
+def money_sum(c: Column) -> Column:
     """Exact, partition-order independent sum of a money column; NULL on no values."""
-    return F.sum(money_units(c, scale)) / float(10**scale)
+    return F.sum(money(c)).cast("double")
 
 
-def money_sum_or_zero(c: Column, scale: int = MONEY_SCALE) -> Column:
+def money_sum_or_zero(c: Column) -> Column:
     """As :func:`money_sum` but 0 when there is nothing to sum."""
-    return F.coalesce(money_sum(c, scale), F.lit(0.0))
+    return F.coalesce(money_sum(c), F.lit(0.0))
 
 
 def safe_divide(a: Column, b: Column) -> Column:

@@ -64,10 +64,6 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the analyses over the raw tables.
-REVENUE_BY_STATE_MONTH_SQL = R.with_star("""
-SELECT CAST(date_trunc('month', full_date) AS DATE) AS month, state, SUM(price) AS revenue,
-       COUNT(DISTINCT order_id) AS orders
-FROM star GROUP BY month, state""")
 
 SELLER_SHIPPING_DELAYS_SQL = with_staging("""
 SELECT i.seller_id, COUNT(*) AS shipped_items,

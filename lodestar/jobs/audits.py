@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import days_between
-from lodestar.functions.money import MONEY_SCALE, money_sum, money_sum_or_zero, money_units, safe_divide
+from lodestar.functions.money import money, money_sum, money_sum_or_zero, safe_divide
+from lodestar.functions.rows import row_for_each
 from lodestar.operators.joins import anti_join
 from lodestar.plans import checks as C
-from lodestar.plans.marts import with_marts as _m
+from lodestar.plans.staging import with_staging
 from lodestar.plans.warehouse import Warehouse
 
 
@@ -44,9 +43,8 @@ def fact_lookup_misses(spark: SparkSession, raw_dir: str) -> DataFrame:
         aggs += [F.count_if(miss).alias(f"{dim}_rows"),
                  money_sum_or_zero(F.when(miss, F.col("price"))).alias(f"{dim}_rev")]
     one = fact.agg(*aggs)
-    parts = [one.select(F.lit(dim).alias("dimension"), F.col(f"{dim}_rows").alias("missing_rows"),
-                        F.col(f"{dim}_rev").alias("missing_revenue")) for dim in keys]
-    return reduce(DataFrame.unionByName, parts)
+    return row_for_each(one, [F.struct(F.lit(dim).alias("dimension"), F.col(f"{dim}_rows").alias("missing_rows"),
+                                       F.col(f"{dim}_rev").alias("missing_revenue")) for dim in keys])
 
 
 def order_payment_total_once(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -60,25 +58,24 @@ def order_payment_total_once(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def payment_mismatch_orders(spark: SparkSession, raw_dir: str, tolerance_units: int = 1) -> DataFrame:
+def payment_mismatch_orders(spark: SparkSession, raw_dir: str, tolerance: str = "0.01") -> DataFrame:
     """Orders whose item prices plus freight differ from their payments by more than
-    ``tolerance_units`` cents, or with only one side present.
+    ``tolerance``, or with only one side present.
 
-    Both sides are summed per order in exact cents first (so a one-cent difference is
+    Both sides are summed per order as exact decimals first (so a one-cent difference is
     never misread through rounding); they meet the orders on ``order_id``.
     """
     w = Warehouse(spark, raw_dir)
     orders = w.raw.orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     items = w.staging.order_items.groupBy("order_id").agg(
-        F.sum(money_units(F.col("price")) + money_units(F.col("freight_value"))).alias("iu"))
-    pays = w.staging.order_payments.groupBy("order_id").agg(F.sum(money_units(F.col("payment_value"))).alias("pu"))
+        F.sum(money(F.col("price")) + money(F.col("freight_value"))).alias("iu"))
+    pays = w.staging.order_payments.groupBy("order_id").agg(F.sum(money(F.col("payment_value"))).alias("pu"))
     both = orders.join(items, "order_id", "left").join(pays, "order_id", "left")
     iu, pu = F.col("iu"), F.col("pu")
-    keep = (iu.isNull() != pu.isNull()) | (F.abs(pu - iu) > tolerance_units)
-    scale = float(10**MONEY_SCALE)
+    keep = (iu.isNull() != pu.isNull()) | (F.abs(pu - iu) > F.lit(tolerance).cast("decimal(28,8)"))
     return both.where(keep).select(
-        "order_id", (iu / scale).alias("items_total"), (pu / scale).alias("payments_total"),
-        ((pu - iu) / scale).alias("difference"))
+        "order_id", iu.cast("double").alias("items_total"), pu.cast("double").alias("payments_total"),
+        (pu - iu).cast("double").alias("difference"))
 
 
 def order_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -159,31 +156,31 @@ def repeat_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # DuckDB statements of the audits over the raw tables (plain joins, no weights).
 
-ORPHAN_ORDER_ITEMS_SQL = _m("""
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT order_status, COUNT(*) AS rows, COUNT(DISTINCT order_id) AS orders,
+       COALESCE(order_status IN ('delivered', 'shipped', 'canceled', 'unavailable', 'processing',
+                                 'created', 'approved', 'invoiced'), false) AS accepted
+FROM raw_orders GROUP BY order_status"""
+
+
+REPEAT_CUSTOMERS_SQL = """
+SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS orders,
+       MIN(o.order_purchase_timestamp) AS first_purchase, MAX(o.order_purchase_timestamp) AS last_purchase
+FROM raw_orders o JOIN raw_customers c ON o.customer_id = c.customer_id
+WHERE c.customer_unique_id IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT o.order_id) >= 2"""
+
+ORPHAN_ORDER_ITEMS_SQL = with_staging("""
 SELECT order_id, order_item_id, product_id, price FROM stg_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)""")
 
-ORDERS_WITHOUT_ITEMS_SQL = _m("""
+ORDERS_WITHOUT_ITEMS_SQL = with_staging("""
 SELECT order_id, COUNT(DISTINCT order_status) AS statuses, COUNT(*) AS rows FROM raw_orders o
 WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_order_items i WHERE i.order_id = o.order_id)
 GROUP BY order_id""")
 
-FACT_LOOKUP_MISSES_SQL = _m("""
-SELECT 'customer' AS dimension, COUNT(*) FILTER (WHERE customer_key IS NULL) AS missing_rows,
-       COALESCE(SUM(price) FILTER (WHERE customer_key IS NULL), 0) AS missing_revenue FROM fact_orders
-UNION ALL
-SELECT 'product', COUNT(*) FILTER (WHERE product_key IS NULL),
-       COALESCE(SUM(price) FILTER (WHERE product_key IS NULL), 0) FROM fact_orders
-UNION ALL
-SELECT 'date', COUNT(*) FILTER (WHERE date_key IS NULL),
-       COALESCE(SUM(price) FILTER (WHERE date_key IS NULL), 0) FROM fact_orders""")
-
-ORDER_PAYMENT_TOTAL_ONCE_SQL = _m("""
-SELECT COALESCE(SUM(pv), 0) AS total_payment_value, COUNT(pv) AS paid_orders,
-       COUNT(*) FILTER (WHERE pv IS NULL) AS unpaid_orders
-FROM (SELECT order_id, MAX(payment_value) AS pv FROM fact_orders GROUP BY order_id)""")
-
-PAYMENT_MISMATCH_ORDERS_SQL = _m("""
+PAYMENT_MISMATCH_ORDERS_SQL = with_staging("""
 SELECT o.order_id, CAST(i.t AS DOUBLE) AS items_total, CAST(p.t AS DOUBLE) AS payments_total,
        CAST(p.t - i.t AS DOUBLE) AS difference
 FROM (SELECT DISTINCT order_id FROM raw_orders WHERE order_id IS NOT NULL) o
@@ -193,26 +190,20 @@ LEFT JOIN (SELECT order_id, SUM(CAST(payment_value AS DECIMAL(18,2))) AS t
            FROM stg_order_payments GROUP BY 1) p ON o.order_id = p.order_id
 WHERE (i.t IS NULL) <> (p.t IS NULL) OR abs(p.t - i.t) > 0.01""")
 
-ORDER_STATUS_COUNTS_SQL = """
-SELECT order_status, COUNT(*) AS rows, COUNT(DISTINCT order_id) AS orders,
-       COALESCE(order_status IN ('delivered', 'shipped', 'canceled', 'unavailable', 'processing',
-                                 'created', 'approved', 'invoiced'), false) AS accepted
-FROM raw_orders GROUP BY order_status"""
-
-PAYMENT_TYPE_MIX_SQL = _m("""
+PAYMENT_TYPE_MIX_SQL = with_staging("""
 SELECT payment_type, COUNT(*) AS payments, SUM(payment_value) AS total_value,
        SUM(payment_value) / NULLIF((SELECT SUM(payment_value) FROM stg_order_payments), 0) AS value_share,
        AVG(payment_installments) AS avg_installments
 FROM stg_order_payments GROUP BY payment_type""")
 
-SELLER_REVENUE_TOP_SQL = _m("""
+SELLER_REVENUE_TOP_SQL = with_staging("""
 SELECT seller_id, revenue, items, orders,
        CAST(row_number() OVER (ORDER BY revenue DESC, seller_id) AS INTEGER) AS rank FROM (
   SELECT i.seller_id, SUM(i.price) AS revenue, COUNT(*) AS items, COUNT(DISTINCT i.order_id) AS orders
   FROM stg_order_items i JOIN raw_orders o ON i.order_id = o.order_id
   WHERE i.seller_id IS NOT NULL GROUP BY 1 ORDER BY revenue DESC, seller_id LIMIT 20)""")
 
-DELIVERY_DELAY_BY_STATE_SQL = _m("""
+DELIVERY_DELAY_BY_STATE_SQL = with_staging("""
 SELECT c.state, COUNT(*) AS delivered,
        COUNT(*) FILTER (WHERE o.delivered_to_customer_at > o.estimated_delivery_at) AS late,
        COUNT(*) FILTER (WHERE o.delivered_to_customer_at > o.estimated_delivery_at) / COUNT(*) AS late_share,
@@ -220,10 +211,3 @@ SELECT c.state, COUNT(*) AS delivered,
 FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
 WHERE o.purchased_at IS NOT NULL AND o.delivered_to_customer_at IS NOT NULL
 GROUP BY c.state""")
-
-REPEAT_CUSTOMERS_SQL = """
-SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS orders,
-       MIN(o.order_purchase_timestamp) AS first_purchase, MAX(o.order_purchase_timestamp) AS last_purchase
-FROM raw_orders o JOIN raw_customers c ON o.customer_id = c.customer_id
-WHERE c.customer_unique_id IS NOT NULL
-GROUP BY 1 HAVING COUNT(DISTINCT o.order_id) >= 2"""

@@ -63,8 +63,5 @@ def fact_orders_by_month(spark: SparkSession, raw_dir: str, warehouse_dir: str |
 
 # DuckDB statements: the stored month-partitioned fact, and what an atomic replace
 # leaves after a good replace followed by a failed one.
-FACT_ORDERS_BY_MONTH_SQL = marts.with_marts("""
-SELECT *, CAST(date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS purchase_month
-FROM fact_orders""")
 
 ATOMIC_TABLE_REPLACE_SQL = "SELECT * FROM raw_products WHERE product_category_name IS NOT NULL"

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.rows import row_for_each
 from lodestar.session import new_work_dir
 from lodestar.sources import csv as csvsrc
 from lodestar.sources.raw import read_raw
@@ -32,13 +33,15 @@ TIMESTAMP_COLUMNS = {
 # Columns kept as text whatever they look like (leading zeros matter).
 TEXT_COLUMNS = {"customers": ("customer_zip_code_prefix",)}
 
+CUSTOMER_COLUMNS = ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
+
 
 def load_table(spark: SparkSession, path: str, table: str, **kw) -> csvsrc.LoadedTable:
     """Load one export with the table's declared timestamp and text columns."""
     return csvsrc.load_csv(spark, path, table, TIMESTAMP_COLUMNS.get(table, ()), TEXT_COLUMNS.get(table, ()), **kw)
 
 
-def scan_csv_table(spark: SparkSession, path: str, text_columns=("customer_zip_code_prefix",)) -> DataFrame:
+def scan_csv_table(spark: SparkSession, path: str, text_columns=CUSTOMER_COLUMNS) -> DataFrame:
     """Read one headed, quoted CSV into a typed table, values unchanged. Malformed
     rows fail the read rather than being cut or dropped."""
     return csvsrc.load_csv(spark, path, "table", (), text_columns).df
@@ -54,8 +57,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     """NULL count per column, in one aggregation pass."""
     cols = [c for c in df.columns if c != csvsrc.CORRUPT]
     one = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return reduce(DataFrame.unionByName, [
-        one.select(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in cols])
+    return row_for_each(one, [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in cols])
 
 
 def csv_null_token_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.jobs.models import build_marts
 from lodestar.operators import quality as Q
 from lodestar.plans import checks as C
-from lodestar.plans.marts import with_marts as _m
+from lodestar.functions.rows import row_for_each
 from lodestar.plans.staging import STAGING_MODELS
 from lodestar.plans.warehouse import Warehouse
 from lodestar.sources.raw import read_raw
@@ -117,10 +117,9 @@ def expect_min_between(spark: SparkSession, raw_dir: str, bound: float = 0.0) ->
     parts = []
     for t, cs in cols.items():
         mins = read_raw(spark, raw_dir, t).agg(*[F.min(c).cast("double").alias(c) for c in cs])
-        for c in cs:
-            m = F.col(c)
-            parts.append(mins.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                     m.alias("observed_min"), (m.isNull() | (m >= bound)).alias("success")))
+        parts.append(row_for_each(mins, [
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("observed_min"),
+                     (F.col(c).isNull() | (F.col(c) >= bound)).alias("success")) for c in cs]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -162,9 +161,8 @@ def test_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
     fact = Warehouse(spark, raw_dir).fact_orders
     cols = C.MODEL_NOT_NULL["fact_orders"]
     nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    parts = [nulls.select(F.lit(c).alias("column_name"), F.col(c).alias("null_rows"),
-                          (F.col(c) == 0).alias("passed")) for c in cols]
-    return reduce(DataFrame.unionByName, parts)
+    return row_for_each(nulls, [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows"),
+                                         (F.col(c) == 0).alias("passed")) for c in cols])
 
 
 def test_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,10 +193,6 @@ def test_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
 _STATUSES_SQL = "('delivered', 'shipped', 'canceled', 'unavailable', 'processing', 'created', 'approved', 'invoiced')"
 _TYPES_SQL = "('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')"
 
-TEST_NOT_NULL_SQL = _m(" UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
-    f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM fact_orders"
-    for c in ("order_item_key", "order_id", "customer_key", "date_key", "price", "freight_value")))
 
 TEST_UNIQUE_SQL = """
 SELECT order_id AS unique_field, COUNT(*) AS n_records FROM raw_orders
@@ -208,12 +202,6 @@ TEST_ACCEPTED_VALUES_SQL = f"""
 SELECT order_status AS value_field, COUNT(*) AS n_records FROM raw_orders
 WHERE order_status IS NOT NULL AND order_status NOT IN {_STATUSES_SQL} GROUP BY order_status"""
 
-TEST_RELATIONSHIPS_SQL = _m("""
-SELECT 'customer_key' AS test_name, f.customer_key AS from_field FROM fact_orders f
-WHERE f.customer_key IS NOT NULL AND f.customer_key NOT IN (SELECT customer_key FROM dim_customer WHERE customer_key IS NOT NULL)
-UNION ALL
-SELECT 'date_key', CAST(f.date_key AS VARCHAR) FROM fact_orders f
-WHERE f.date_key IS NOT NULL AND f.date_key NOT IN (SELECT date_key FROM dim_date)""")
 
 CHECK_UNIQUE_ROWS_SQL = """
 SELECT o.order_id, o.customer_id, o.order_status, d.n AS occurrences FROM raw_orders o
@@ -385,9 +373,9 @@ def _model_tests_sql() -> str:
         rows.append(f"SELECT '{child}', 'relationships', '{c}', COUNT(*) FROM {child} AS x "
                     f"WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} AS y WHERE y.{field} = x.{c})")
     body = " UNION ALL ".join(rows)
-    return _m(f"SELECT model, test_type, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
-              f"FROM ({body})")
+    return (f"SELECT model, test_type, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed "
+            f"FROM ({body})")
 
 
-# The 44 model tests in DuckDB SQL over the models, generated from the same declarations.
+# The 44 model tests in DuckDB SQL over tables named as the models, generated from the same declarations.
 RUN_MODEL_TESTS_SQL = _model_tests_sql()

@@ -18,7 +18,7 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a dimension: a few tens of MB for narrow rows.
+# Default row bound for broadcasting a dimension: about 200 MB for two 32-character keys.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Share of the fact's rows above which a key is handled as hot in shuffle joins.
 DEFAULT_HOT_SHARE = 0.01
@@ -33,20 +33,13 @@ _counted: "weakref.WeakKeyDictionary" = weakref.WeakKeyDictionary()
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; stops counting after ``max_rows + 1``.
+    """True if ``df`` has at most ``max_rows`` rows.
 
-    A count capped at ``cap`` rows is exact when it is below ``cap``, and otherwise
-    only shows that there are at least ``cap`` rows; both are remembered per frame.
-    """
-    known = _counted.get(df)
-    if known is not None:
-        n, exact = known
-        if exact or n > max_rows:
-            return n <= max_rows
-    cap = max_rows + 1
-    n = df.limit(cap).count()
-    _counted[df] = (n, n < cap)
-    return n <= max_rows
+    Tasks count their own rows, so no rows move; a stored table is counted from its
+    file footers. The count is remembered per frame."""
+    if df not in _counted:
+        _counted[df] = df.count()
+    return _counted[df] <= max_rows
 
 
 def broadcast_calendar(dates: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def bounded_broadcast(
     ``(df, False)``.
 
     ``probe`` is a frame with at least as many rows as ``df`` that is cheaper to count
-    (a scan instead of an aggregate over it); the count stops after ``max_rows + 1``.
+    (a scan instead of an aggregate over it).
     """
     if bounded_rows(probe if probe is not None else df, max_rows):
         return F.broadcast(df), True

@@ -36,5 +36,5 @@ def upsert(existing: DataFrame, batch: DataFrame, key: str, order: Column | str)
     key: a MERGE where arriving rows replace stored ones. Rows with a NULL key in the
     batch are dropped."""
     latest = latest_per_key(batch, key, order)
-    keep = existing.join(latest.select(key), key, "left_anti")
+    keep = existing.join(latest.select(key), key, "left_anti").select(*existing.columns)
     return keep.unionByName(latest.select(*existing.columns))

@@ -22,6 +22,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.rows import row_for_each
 from lodestar.operators.joins import anti_join, lookup_join
 
 
@@ -127,26 +128,26 @@ def evaluate(df: DataFrame, suite: Suite) -> DataFrame:
 
     parts = []
     for i, r in enumerate(row_rules):
-        parts.append(one_pass.select(*_head(suite, r), "row_count", F.col(f"f{i}").alias("failures"),
+        parts.append(F.struct(*_head(suite, r), F.col("row_count"), F.col(f"f{i}").alias("failures"),
                                      F.col(f"f{i}").cast("double").alias("observed")))
     for i, r in enumerate(min_rules):
         m = F.col(f"m{i}")
         failed = F.when(m.isNotNull() & (m < F.lit(r.bound)), 1).otherwise(0).cast("long")
-        parts.append(one_pass.select(*_head(suite, r), "row_count", failed.alias("failures"), m.alias("observed")))
+        parts.append(F.struct(*_head(suite, r), F.col("row_count"), failed.alias("failures"), m.alias("observed")))
     for r in suite.rules:
         if r.kind in ("not_empty", "row_count"):
             floor = 1.0 if r.kind == "not_empty" else r.bound
             failed = F.when(F.col("row_count") < F.lit(floor), 1).otherwise(0).cast("long")
-            parts.append(one_pass.select(*_head(suite, r), "row_count", failed.alias("failures"),
+            parts.append(F.struct(*_head(suite, r), F.col("row_count"), failed.alias("failures"),
                                          F.col("row_count").cast("double").alias("observed")))
         elif r.kind == "unique" and _present(df, r.column):
             dup = repeated_values(df, r.column).agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long")).scalar()
-            parts.append(one_pass.select(
-                *_head(suite, r), "row_count", dup.alias("failures"), dup.cast("double").alias("observed")))
+            parts.append(F.struct(
+                *_head(suite, r), F.col("row_count"), dup.alias("failures"), dup.cast("double").alias("observed")))
         elif not _present(df, r.column):
-            parts.append(one_pass.select(*_head(suite, r), "row_count", F.lit(None).cast("long").alias("failures"),
+            parts.append(F.struct(*_head(suite, r), F.col("row_count"), F.lit(None).cast("long").alias("failures"),
                                          F.lit(None).cast("double").alias("observed")))
-    out = reduce(DataFrame.unionByName, parts)
+    out = row_for_each(one_pass, parts)
     return out.withColumn("passed", F.coalesce(F.col("failures") == 0, F.lit(False)))
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.rows import row_for_each
 from lodestar.operators import quality as Q
 
 # Allowed order statuses and payment types (exact, case-sensitive).
@@ -111,9 +112,9 @@ MODEL_RELATIONSHIPS = (
 )
 
 
-def _test_row(model: str, test_type: str, column: str, failures: Column) -> list[Column]:
-    return [F.lit(model).alias("model"), F.lit(test_type).alias("test_type"),
-            F.lit(column).alias("column_name"), failures.cast("long").alias("failures")]
+def _test_row(model: str, test_type: str, column: str, failures: Column) -> Column:
+    return F.struct(F.lit(model).alias("model"), F.lit(test_type).alias("test_type"),
+            F.lit(column).alias("column_name"), failures.cast("long").alias("failures"))
 
 
 def _unique_failures(df: DataFrame, cols) -> DataFrame:
@@ -146,17 +147,16 @@ def model_tests(models: dict[str, DataFrame]) -> DataFrame:
             failing = F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)), F.col(c))
             aggs.append(F.count_distinct(failing).alias("accepted"))
         one = models[model].agg(*aggs)
-        for c in cols:
-            parts.append(one.select(_test_row(model, "not_null", c, F.col(f"n_{c}"))))
+        tests = [_test_row(model, "not_null", c, F.col(f"n_{c}")) for c in cols]
         if accepted:
-            parts.append(one.select(_test_row(model, "accepted_values", accepted[0], F.col("accepted"))))
+            tests.append(_test_row(model, "accepted_values", accepted[0], F.col("accepted")))
+        parts.append(row_for_each(one, tests))
     for model, cols in MODEL_UNIQUE.items():
         dup = _unique_failures(models[model], cols)
-        for c in cols:
-            parts.append(dup.select(_test_row(model, "unique", c, F.col(f"u_{c}"))))
+        parts.append(row_for_each(dup, [_test_row(model, "unique", c, F.col(f"u_{c}")) for c in cols]))
     for child, c, parent, field in MODEL_RELATIONSHIPS:
         n = Q.relationships(models[child], c, models[parent], field).agg(F.count("*").alias("n"))
-        parts.append(n.select(_test_row(child, "relationships", c, F.col("n"))))
+        parts.append(row_for_each(n, [_test_row(child, "relationships", c, F.col("n"))]))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0)
 

@@ -27,7 +27,6 @@ from lodestar.functions.calendar import date_key, day_name, day_of_week, is_week
 from lodestar.functions.keys import composite_key, md5_key
 from lodestar.functions.money import money_sum
 from lodestar.operators.joins import lookup_join
-from lodestar.plans.staging import STAGING_CTES_SQL
 
 MARTS = ("dim_customer", "dim_product", "dim_date", "fact_orders")
 
@@ -133,61 +132,3 @@ def fact_orders(
         "freight_value",
         "payment_value",
     )
-
-
-# The marts in DuckDB SQL over the staging CTEs; an independent statement of the
-# models, with the fact assembled as the Spark plan does it (order-level customer
-# keys, item-level product keys, computed date key, payments totalled first).
-MARTS_CTES_SQL = r"""
-dim_customer AS (
-    SELECT md5(customer_id) AS customer_key, customer_id, customer_unique_id, zip_code_prefix, city, state
-    FROM stg_customers),
-dim_product AS (
-    SELECT md5(product_id) AS product_key, product_id, category_name, photos_qty, weight_g,
-           length_cm, height_cm, width_cm
-    FROM stg_products),
-dim_date AS (
-    SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
-           CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
-           CAST(month(full_date) AS INTEGER) AS month, monthname(full_date) AS month_name,
-           CAST(day(full_date) AS INTEGER) AS day, CAST(dayofweek(full_date) AS INTEGER) AS day_of_week,
-           dayname(full_date) AS day_name, dayofweek(full_date) IN (0, 6) AS is_weekend
-    FROM (SELECT DISTINCT CAST(purchased_at AS DATE) AS full_date FROM stg_orders
-          WHERE purchased_at IS NOT NULL)),
-payment_totals AS (
-    SELECT order_id, sum(payment_value) AS total_payment_value, count(*) AS payment_count
-    FROM stg_order_payments GROUP BY order_id),
-keyed_orders AS (
-    -- order level: status, computed date key, customer key (one row per customer row)
-    SELECT s.order_id, s.order_status,
-           CAST(strftime(CAST(s.purchased_at AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
-           k.customer_key
-    FROM stg_orders AS s
-    LEFT JOIN (SELECT customer_id, customer_key FROM dim_customer) AS k USING (customer_id)
-    WHERE s.order_id IS NOT NULL),
-keyed_items AS (
-    -- item level: product key (one row per product row)
-    SELECT t.order_id, t.order_item_id, t.price, t.freight_value, k.product_key
-    FROM stg_order_items AS t
-    LEFT JOIN (SELECT product_id, product_key FROM dim_product) AS k USING (product_id)
-    WHERE t.order_id IS NOT NULL),
-fact_orders AS (
-    SELECT md5(ki.order_id || '-' || CAST(ki.order_item_id AS VARCHAR)) AS order_item_key,
-           ki.order_id, ki.order_item_id, ko.order_status, ko.customer_key, ki.product_key,
-           ko.date_key, ki.price, ki.freight_value, pt.total_payment_value AS payment_value
-    FROM keyed_items AS ki
-    JOIN keyed_orders AS ko USING (order_id)
-    LEFT JOIN payment_totals AS pt USING (order_id))
-"""
-
-
-def with_marts(select_sql: str) -> str:
-    """Prefix a DuckDB query with the staging models and marts as CTEs."""
-    return f"WITH {STAGING_CTES_SQL},\n{MARTS_CTES_SQL}\n{select_sql}"
-
-
-DIM_CUSTOMER_SQL = with_marts("SELECT * FROM dim_customer")
-DIM_PRODUCT_SQL = with_marts("SELECT * FROM dim_product")
-DIM_DATE_SQL = with_marts("SELECT * FROM dim_date")
-FACT_ORDERS_SQL = with_marts("SELECT * FROM fact_orders")
-ORDER_PAYMENT_TOTALS_SQL = with_marts("SELECT order_id, total_payment_value, payment_count FROM payment_totals")

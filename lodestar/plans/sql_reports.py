@@ -1,9 +1,9 @@
-"""The sales reports as parameterized Spark SQL over registered star views.
+"""The sales reports for SQL users and BI tools.
 
-For SQL users and BI tools: ``register_star`` exposes the marts as temporary views,
-and ``run_report`` binds the date range and the state list as named parameters
-(never by string formatting). An empty state list leaves the state predicate out,
-so it means every state. Money is summed in exact cents as in the DataFrame reports.
+``register_sales`` exposes the star as two temporary views: ``sales`` has a row for each
+sold item with its date, customer state and amounts; ``category_sales`` adds the product
+category. ``run_report`` binds the date range and the states as named parameters. No states
+means every state.
 """
 
 from __future__ import annotations
@@ -13,58 +13,47 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STAR_VIEWS = ("fact_orders", "dim_date", "dim_customer", "dim_product")
-
-_CENTS = "CAST(SUM(CAST(ROUND(fo.{c} * 100) AS BIGINT)) AS DOUBLE) / 100"
-_FROM = """
-FROM fact_orders fo
-JOIN dim_date dd ON fo.date_key = dd.date_key
-JOIN dim_customer dc ON fo.customer_key = dc.customer_key
-{product_join}
-WHERE dd.full_date BETWEEN :start AND :end {state_clause}
-"""
-
-REPORT_SQL = {
-    "kpis": "SELECT COALESCE({rev}, 0) AS total_revenue, COUNT(DISTINCT fo.order_id) AS total_orders, "
-            "COALESCE({fr}, 0) AS total_freight, "
-            "try_divide(COALESCE({rev}, 0), COUNT(DISTINCT fo.order_id)) AS avg_order_value {src}",
-    "monthly_trend": "SELECT trunc(dd.full_date, 'MM') AS month, {rev} AS revenue, "
-                     "COUNT(DISTINCT fo.order_id) AS orders {src} GROUP BY 1 ORDER BY 1",
-    "state_revenue": "SELECT dc.state, {rev} AS revenue, COUNT(DISTINCT fo.order_id) AS orders {src} "
-                     "GROUP BY 1 ORDER BY revenue DESC, state",
-    "top_categories": "SELECT COALESCE(dp.category_name, 'unknown') AS category, {rev} AS revenue, "
-                      "COUNT(DISTINCT fo.order_id) AS orders {src} GROUP BY 1 "
-                      "ORDER BY revenue DESC, category LIMIT :n",
+from lodestar.functions.money import money
+from lodestar.plans import reports as R
+from lodestar.plans.warehouse import Warehouse
+
+_SELECTED = "full_date BETWEEN :start AND :end AND (:all_states OR array_contains(:states, state))"
+_MEASURES = "CAST(sum(revenue) AS DOUBLE) AS revenue, count(DISTINCT order_id) AS orders"
+
+REPORTS = {
+    "kpis": f"""
+        SELECT *, try_divide(total_revenue, total_orders) AS avg_order_value
+        FROM (SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS total_revenue,
+                     count(DISTINCT order_id) AS total_orders,
+                     CAST(coalesce(sum(freight), 0) AS DOUBLE) AS total_freight
+              FROM sales WHERE {_SELECTED})""",
+    "monthly_trend": f"""
+        SELECT trunc(full_date, 'month') AS month, {_MEASURES}
+        FROM sales WHERE {_SELECTED} GROUP BY month ORDER BY month""",
+    "state_revenue": f"""
+        SELECT state, {_MEASURES}
+        FROM sales WHERE {_SELECTED} GROUP BY state ORDER BY revenue DESC, state NULLS LAST""",
+    "top_categories": f"""
+        SELECT category, {_MEASURES}
+        FROM category_sales WHERE {_SELECTED} GROUP BY category ORDER BY revenue DESC, category LIMIT :n""",
 }
 
 
-def register_star(marts: dict[str, DataFrame], prefix: str = "") -> None:
-    """Expose the four marts as temporary views named ``{prefix}{mart}``."""
-    for name in STAR_VIEWS:
-        marts[name].createOrReplaceTempView(prefix + name)
+def register_sales(w: Warehouse) -> None:
+    """Expose the warehouse's star as the views ``sales`` and ``category_sales``."""
+    star = R.star(w.fact_orders, w.dim_date, w.dim_customer)
+    for name, rows in (("sales", star), ("category_sales", R.with_category(star, w.dim_product))):
+        rows.select("*", money(F.col("price") * F.col("weight")).alias("revenue"),
+                    money(F.col("freight_value") * F.col("weight")).alias("freight")).createOrReplaceTempView(name)
 
 
-def run_report(
-    spark: SparkSession,
-    report: str,
-    start: dt.date | str,
-    end: dt.date | str,
-    states=(),
-    n: int = 10,
-) -> DataFrame:
-    """Run one report with bound parameters over the registered star views."""
-    as_date = (lambda x: dt.date.fromisoformat(x) if isinstance(x, str) else x)
-    args = {"start": as_date(start), "end": as_date(end)}
-    state_clause = ""
-    if states:
-        state_clause = "AND array_contains(:states, dc.state)"
-        args["states"] = F.array(*[F.lit(s) for s in states])
-    product_join = "LEFT JOIN dim_product dp ON fo.product_key = dp.product_key" if report == "top_categories" else ""
-    if report == "top_categories":
-        args["n"] = n
-    src = _FROM.format(product_join=product_join, state_clause=state_clause)
-    sql = REPORT_SQL[report].format(rev=_CENTS.format(c="price"), fr=_CENTS.format(c="freight_value"), src=src)
-    return spark.sql(sql, args=args)
+def run_report(spark: SparkSession, report: str, start: dt.date | str, end: dt.date | str, states=(),
+               n: int = 10) -> DataFrame:
+    """Run one report with bound parameters over the registered views."""
+    day = lambda d: dt.date.fromisoformat(d) if isinstance(d, str) else d
+    args = {"start": day(start), "end": day(end), "all_states": not states,
+            "states": F.array(*map(F.lit, states or [""]))}
+    return spark.sql(REPORTS[report], args=args | ({"n": n} if report == "top_categories" else {}))
 
 
 def for_bar_chart(top: DataFrame, measure: str = "revenue") -> DataFrame:

@@ -21,12 +21,13 @@ Malformed rows are kept in a ``_corrupt_record`` column and reported, never drop
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.functions.rows import row_for_each
+
 # Field values read as missing (whole field, case-sensitive), as in the common
 # dataframe-library default list; the empty field is among them.
 NULL_TOKENS = (
@@ -179,10 +180,9 @@ def timestamp_report(df: DataFrame, timestamp_columns) -> DataFrame:
         aggs += [F.count(parsed).alias(f"{c}__p"), F.count_if(x.isNull()).alias(f"{c}__m"),
                  F.count_if(x.isNotNull() & parsed.isNull()).alias(f"{c}__u")]
     one = df.agg(*aggs)
-    parts = [one.select(F.lit(c).alias("column_name"), F.col(f"{c}__p").alias("parsed"),
-                        F.col(f"{c}__m").alias("missing"), F.col(f"{c}__u").alias("unparsable"))
-             for c in timestamp_columns]
-    return reduce(DataFrame.unionByName, parts)
+    return row_for_each(one, [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__p").alias("parsed"),
+                                       F.col(f"{c}__m").alias("missing"), F.col(f"{c}__u").alias("unparsable"))
+                              for c in timestamp_columns])
 
 
 class LoadError(Exception):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import date_key, month_start
 from lodestar.functions.keys import composite_key
-from lodestar.functions.money import MONEY_SCALE, money_units
+from lodestar.functions.money import money
 from lodestar.operators.joins import lookup_join
 from lodestar.operators.merge import latest_per_key
 from lodestar.plans import marts
@@ -82,15 +82,15 @@ def payment_totals(stream: DataFrame, store: TableStore, checkpoint: str, name:
     """Running total and count of valid payments per order (NULL order id is one
     group), kept in the state store; each batch appends its updated totals and the
     current totals are the latest update per order."""
-    units = money_units(F.col("payment_value"))
+    units = money(F.col("payment_value"))
     running = (stream.where(F.col("payment_value") >= 0)
                .groupBy("order_id")
                .agg(F.sum(units).alias("units"), F.count("*").alias("payment_count")))
     _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
          .option("checkpointLocation", checkpoint))
-    log = store.read_log(name, "order_id string, units bigint, payment_count bigint, _batch bigint")
+    log = store.read_log(name, "order_id string, units decimal(38,8), payment_count bigint, _batch bigint")
     return latest_per_key(log, "order_id", "_batch", drop_null_keys=False).select(
-        "order_id", (F.col("units") / float(10**MONEY_SCALE)).alias("total_payment_value"), "payment_count")
+        "order_id", F.col("units").cast("double").alias("total_payment_value"), "payment_count")
 
 
 # -- monthly revenue ------------------------------------------------------------
@@ -120,13 +120,13 @@ def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoin
             .join(products, "product_id", "left")
             .withColumn("weight", F.col("order_weight") * F.coalesce(F.col("j"), F.lit(1))))
     running = star.groupBy("month", "order_id").agg(
-        F.sum(money_units(F.col("price")) * F.col("weight")).alias("units"))
+        F.sum(money(F.col("price") * F.col("weight"))).alias("units"))
     _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
          .option("checkpointLocation", checkpoint))
-    log = store.read_log(name, "month date, order_id string, units bigint, _batch bigint")
+    log = store.read_log(name, "month date, order_id string, units decimal(38,8), _batch bigint")
     current = latest_per_key(log, ["month", "order_id"], "_batch")
     return (current.groupBy("month")
-            .agg((F.sum("units") / float(10**MONEY_SCALE)).alias("revenue"), F.count("*").alias("orders"))
+            .agg(F.sum("units").cast("double").alias("revenue"), F.count("*").alias("orders"))
             .orderBy("month"))
 
 
@@ -191,5 +191,5 @@ def validation_counts(spark: SparkSession, clean_sink: str, quarantine_sink: str
     failures = bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("failures"))
     rules = spark.createDataFrame([(r,) for r, _, _ in ITEM_STREAM_RULES], "rule string")
     return (rules.join(failures, "rule", "left")
-            .select("rule", F.coalesce("failures", F.lit(0)).alias("failures"), F.lit(seen).alias("rows")))
+            .select("rule", F.coalesce("failures", F.lit(0)).alias("failures"), F.lit(seen).cast("long").alias("rows")))
 

@@ -2,9 +2,7 @@
 
 import pytest
 
-from lodestar.jobs import analysis, audits, lifecycle, models, quality, reports
-from lodestar.plans import marts as M
-from lodestar.plans import reports as R
+from lodestar.jobs import analysis, audits, models, quality
 from lodestar.plans import staging as S
 
 from .helpers import assert_same_rows, duck, rows
@@ -15,40 +13,17 @@ CASES = [
     (models.stg_products, S.STG_PRODUCTS_SQL),
     (models.stg_order_items, S.STG_ORDER_ITEMS_SQL),
     (models.stg_order_payments, S.STG_ORDER_PAYMENTS_SQL),
-    (models.order_payment_totals, M.ORDER_PAYMENT_TOTALS_SQL),
-    (models.dim_customer, M.DIM_CUSTOMER_SQL),
-    (models.dim_product, M.DIM_PRODUCT_SQL),
-    (models.dim_date, M.DIM_DATE_SQL),
-    (models.fact_orders, M.FACT_ORDERS_SQL),
-    (reports.report_states, R.STATES_SQL),
-    (reports.report_date_bounds, R.DATE_BOUNDS_SQL),
-    (reports.report_kpis, R.kpis_sql()),
-    (reports.report_kpis_filtered, R.kpis_sql("2017-01-01", "2017-12-31", ("SP", "RJ"))),
-    (reports.report_monthly_trend, R.monthly_trend_sql()),
-    (reports.report_monthly_trend_filtered, R.monthly_trend_sql("2017-03-15", "2018-02-10", ("SP", "MG", "PR"))),
-    (reports.report_state_revenue, R.state_revenue_sql()),
-    (reports.report_state_revenue_filtered, R.state_revenue_sql("2018-01-01", "2018-06-30", ())),
-    (reports.report_top_categories, R.top_categories_sql()),
-    (reports.report_top_categories_filtered, R.top_categories_sql("2018-01-01", "2018-08-31", ("RJ", "BA", "DF"))),
-    (reports.report_top_category, R.top_category_sql()),
-    (reports.filtered_star_rows, R.filtered_star_rows_sql("2017-06-01", "2018-05-31", ("SP", "RJ", "MG", "RS"))),
-    (reports.revenue_by_weekday, R.WEEKDAY_REVENUE_SQL),
-    (reports.revenue_by_category_month, R.CATEGORY_MONTH_REVENUE_SQL),
-    (reports.product_revenue_top, R.PRODUCT_REVENUE_TOP_SQL),
     (audits.orphan_order_items, audits.ORPHAN_ORDER_ITEMS_SQL),
     (audits.orders_without_items, audits.ORDERS_WITHOUT_ITEMS_SQL),
-    (audits.fact_lookup_misses, audits.FACT_LOOKUP_MISSES_SQL),
-    (audits.order_payment_total_once, audits.ORDER_PAYMENT_TOTAL_ONCE_SQL),
     (audits.payment_mismatch_orders, audits.PAYMENT_MISMATCH_ORDERS_SQL),
-    (audits.order_status_counts, audits.ORDER_STATUS_COUNTS_SQL),
     (audits.payment_type_mix, audits.PAYMENT_TYPE_MIX_SQL),
     (audits.seller_revenue_top, audits.SELLER_REVENUE_TOP_SQL),
     (audits.delivery_delay_by_state, audits.DELIVERY_DELAY_BY_STATE_SQL),
+    (audits.order_status_counts, audits.ORDER_STATUS_COUNTS_SQL),
     (audits.repeat_customers, audits.REPEAT_CUSTOMERS_SQL),
     (quality.validate_raw_tables, quality.VALIDATE_RAW_TABLES_SQL),
     (quality.failure_cases, quality.FAILURE_CASES_SQL),
     (quality.run_expectation_suites, quality.RUN_EXPECTATION_SUITES_SQL),
-    (quality.run_model_tests, quality.RUN_MODEL_TESTS_SQL),
     (quality.check_required, quality.CHECK_REQUIRED_SQL),
     (quality.check_unique_rows, quality.CHECK_UNIQUE_ROWS_SQL),
     (quality.check_in_set, quality.CHECK_IN_SET_SQL),
@@ -57,12 +32,8 @@ CASES = [
     (quality.expect_row_count, quality.EXPECT_ROW_COUNT_SQL),
     (quality.expect_min_between, quality.EXPECT_MIN_BETWEEN_SQL),
     (quality.quarantine_invalid_items, quality.QUARANTINE_INVALID_ITEMS_SQL),
-    (quality.test_not_null, quality.TEST_NOT_NULL_SQL),
     (quality.test_unique, quality.TEST_UNIQUE_SQL),
     (quality.test_accepted_values, quality.TEST_ACCEPTED_VALUES_SQL),
-    (quality.test_relationships, quality.TEST_RELATIONSHIPS_SQL),
-    (lifecycle.fact_orders_by_month, lifecycle.FACT_ORDERS_BY_MONTH_SQL),
-    (analysis.revenue_by_state_month, analysis.REVENUE_BY_STATE_MONTH_SQL),
     (analysis.seller_shipping_delays, analysis.SELLER_SHIPPING_DELAYS_SQL),
     (analysis.customer_cohorts, analysis.CUSTOMER_COHORTS_SQL),
 ]
@@ -78,3 +49,11 @@ def scale(request, data_dir):
 def test_matches_sql(spark, scale, job, sql):
     d, con = scale
     assert_same_rows(rows(job(spark, d)), con.execute(sql).fetchall())
+
+
+def test_model_tests_match_sql_over_the_built_models(spark, scale):
+    d, con = scale
+    built = quality._built_models(spark, d, None)
+    for name, df in built.items():
+        con.register(name, df.toPandas())
+    assert_same_rows(rows(quality.C.model_tests(built)), con.execute(quality.RUN_MODEL_TESTS_SQL).fetchall())

@@ -3,7 +3,7 @@
 import pytest
 
 from lodestar.plans import reports as R
-from lodestar.plans.sql_reports import for_bar_chart, register_star, run_report
+from lodestar.plans.sql_reports import for_bar_chart, register_sales, run_report
 from lodestar.plans.warehouse import Warehouse
 
 from .helpers import assert_same_rows, rows
@@ -12,7 +12,7 @@ from .helpers import assert_same_rows, rows
 @pytest.fixture(scope="module")
 def wh(spark, sf001):
     w = Warehouse(spark, sf001)
-    register_star({n: getattr(w, n) for n in ("fact_orders", "dim_date", "dim_customer", "dim_product")})
+    register_sales(w)
     return w
 
 
