@@ -153,7 +153,8 @@ def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``id, shingles`` of the texts whose id is in ``ids`` (column ``id``)."""
+    """``id, shingles, few`` of the texts whose id is in ``ids`` (column ``id``); ``few`` has
+    the shingles in the first eighth of the hash range."""
 
     def sets(batches):
         for batch in small_batches(batches, 1):
@@ -164,7 +165,9 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
+    return docs.join(ids, "id", "left_semi").mapInArrow(
+        sets, "id long, shingles array<long>").withColumn(
+            "few", F.filter("shingles", lambda h: (h >= 0) & (h < 1 << 61)))
 
 
 def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -178,12 +181,21 @@ def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose whole sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
+    """The ``a, b`` of ``pairs`` whose whole sets are similar enough.
+
+    An eighth of the hash range is compared first: sets differ in at least as many shingles
+    as they do there, which rules out unrelated texts without moving their whole sets."""
+
+    def both(pairs, column):
+        side = lambda id_, n, x: sets.select(F.col("id").alias(id_), F.size("shingles").alias(n), F.col(column).alias(x))
+        joined = pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b")
+        return joined.withColumn("common", F.size(F.array_intersect("x", "y")))
+
+    apart = F.size("x") + F.size("y") - 2 * F.col("common")
+    close = both(pairs, "few").where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))
+    whole = both(close.select("a", "b").distinct(), "shingles")
+    union = F.col("n") + F.col("m") - F.col("common")
+    return whole.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
 def _fits(n: str, m: str, percent: int) -> Column:
