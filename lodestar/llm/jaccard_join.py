@@ -45,8 +45,6 @@ GROUP_SIZE = 3
 HUB_ROUNDS = 1
 # Text whose shingles are counted together; a larger piece finds frequent ones more surely.
 COUNT_BYTES = 4 << 20
-# Parts that a set's shingles are dealt into for a first comparison of two sets.
-PROFILE = 64
 # Ids up to this number are sent to all tasks to pick their texts (8 bytes each).
 BROADCAST_IDS = 4_000_000
 
@@ -62,6 +60,21 @@ def shingle_sets(column, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts) if parts else np.empty(0, np.uint64)), out
 
 
+def odd_sketches(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of each set, as 64-bit words, and the index of each set's first word.
+
+    Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in
+    shingles. There are 2 to 4 bits a shingle, a power of two: to compare bitmaps of
+    different lengths, the longer one is folded (Mitzenmacher et al. 2014, odd sketches)."""
+    n = np.diff(at)
+    words = 1 << np.ceil(np.log2(np.maximum(1, n / 32))).astype(np.int64)
+    first = np.zeros(len(n) + 1, np.int64)
+    np.cumsum(words, out=first[1:])
+    bit = (mix(values) & np.repeat(words * 64 - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(first[:-1] * 64, n)
+    odd = (np.bincount(bit, minlength=int(first[-1]) * 64) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64), first
+
+
 def spare(n, percent: int):
     """How many of a set's ``n`` shingles a linked set may lack."""
     return n - (n * percent + 99) // 100
@@ -117,8 +130,8 @@ def _frequent(docs: DataFrame, width: int, share: float) -> np.ndarray:
 
 
 def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, n, low, high, profile, entries``: set size, set digest, sizes of the set's parts
-    and index entries of each text."""
+    """``id, n, low, high, sketch, entries``: set size, set digest, bitmap of the set and
+    index entries of each text."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches):
@@ -137,24 +150,21 @@ def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
                 high[filled] = np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), at[:-1][filled])
             entries = [signatures(values[a:b][~is_common[a:b]], values[a:b][is_common[a:b]], percent)
                        if b > a else values[:0] for a, b in zip(at[:-1], at[1:])]
-            row = np.repeat(np.arange(len(n)), n) * PROFILE
-            profile = np.bincount(row + (mix(values) % np.uint64(PROFILE)).astype(np.int64), minlength=len(n) * PROFILE)
+            sketch, first = odd_sketches(values, at)
             ends = np.zeros(len(n) + 1, np.int32)
             np.cumsum([len(e) for e in entries], out=ends[1:])
             flat = np.concatenate(entries) if entries else values[:0]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * PROFILE),
-                                          pa.array(profile.astype(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sketch)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                ["id", "n", "low", "high", "profile", "entries"])
+                ["id", "n", "low", "high", "sketch", "entries"])
 
-    return docs.mapInArrow(index, "id long, n long, low long, high long, profile array<int>, entries array<long>")
+    return docs.mapInArrow(index, "id long, n long, low long, high long, sketch array<long>, entries array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``id, shingles, few`` of the texts whose id is in ``ids`` (column ``id``); ``few`` has
-    the shingles in the first eighth of the hash range."""
+    """``id, shingles`` of the texts whose id is in ``ids`` (column ``id``)."""
 
     def sets(batches):
         for batch in small_batches(batches, 1):
@@ -165,37 +175,33 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi").mapInArrow(
-        sets, "id long, shingles array<long>").withColumn(
-            "few", F.filter("shingles", lambda h: (h >= 0) & (h < 1 << 61)))
+    return docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` that the sizes of their sets' parts don't rule out.
+def _folded(sketch: str, length: Column) -> Column:
+    """A bitmap folded to ``length`` words; both lengths are powers of two."""
+    word = lambda i: F.aggregate(F.sequence(i, F.size(sketch) - 1, length), F.lit(0).cast("long"),
+                                 lambda x, j: x.bitwiseXOR(F.get(sketch, j)))
+    return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(0), length - 1), word))
+
 
-    Sets differ in at least as many shingles as the sizes of their parts do."""
-    side = lambda id_, n, p: index.select(F.col("id").alias(id_), F.col("n").alias(n), F.col("profile").alias(p))
+def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` that the bitmaps of their sets don't rule out."""
+    side = lambda id_, n, p: index.select(F.col("id").alias(id_), F.col("n").alias(n), F.col("sketch").alias(p))
     both = pairs.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b")
-    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    length = F.least(F.size("p"), F.size("q"))
+    bits = F.zip_with(_folded("p", length), _folded("q", length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda s, x: s + x)
     return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose whole sets are similar enough.
-
-    An eighth of the hash range is compared first: sets differ in at least as many shingles
-    as they do there, which rules out unrelated texts without moving their whole sets."""
-
-    def both(pairs, column):
-        side = lambda id_, n, x: sets.select(F.col("id").alias(id_), F.size("shingles").alias(n), F.col(column).alias(x))
-        joined = pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b")
-        return joined.withColumn("common", F.size(F.array_intersect("x", "y")))
-
-    apart = F.size("x") + F.size("y") - 2 * F.col("common")
-    close = both(pairs, "few").where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))
-    whole = both(close.select("a", "b").distinct(), "shingles")
-    union = F.col("n") + F.col("m") - F.col("common")
-    return whole.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
+    """The ``a, b`` of ``pairs`` whose whole sets are similar enough."""
+    side = lambda id_, x: sets.select(F.col("id").alias(id_), F.col("shingles").alias(x))
+    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").withColumn(
+        "common", F.size(F.array_intersect("x", "y")))
+    union = F.size("x") + F.size("y") - F.col("common")
+    return both.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
 def _fits(n: str, m: str, percent: int) -> Column:
@@ -250,12 +256,12 @@ def near_duplicates(
                .select("id", "n", F.explode("entries").alias("entry")))
     ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
     open_ = scratch.keep("open-0", entries.join(ends.select("entry"), "entry").withColumn("component", F.col("id")))
-    profiles = known.select("id", "n", "profile")
+    sketches = known.select("id", "n", "sketch")
 
     links = copies
     for turn in range(1, HUB_ROUNDS + 2):
         pairs = _hub_pairs(open_, percent, turn) if turn <= HUB_ROUNDS else _cross_pairs(open_, percent)
-        pairs = scratch.keep(f"pairs-{turn}", _plausible(pairs, profiles, percent))
+        pairs = scratch.keep(f"pairs-{turn}", _plausible(pairs, sketches, percent))
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         sets = scratch.keep(f"sets-{turn}", _sets_of(named, ids, width))
         found = scratch.keep(f"found-{turn}", _verified(pairs, sets, percent))
