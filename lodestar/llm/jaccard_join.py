@@ -45,6 +45,8 @@ GROUP_SIZE = 3
 HUB_ROUNDS = 1
 # Text whose shingles are counted together; a larger piece finds frequent ones more surely.
 COUNT_BYTES = 4 << 20
+# 64-bit words of the shortest bitmap of a set; each index entry carries that many for a first check.
+SHORT = 4
 # Ids up to this number are sent to all tasks to pick their texts (8 bytes each).
 BROADCAST_IDS = 4_000_000
 
@@ -64,10 +66,10 @@ def odd_sketches(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     """A bitmap of each set, as 64-bit words, and the index of each set's first word.
 
     Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in
-    shingles. There are 2 to 4 bits a shingle, a power of two: to compare bitmaps of
+    shingles. There are at least 2 bits a shingle, a power of two: to compare bitmaps of
     different lengths, the longer one is folded (Mitzenmacher et al. 2014, odd sketches)."""
     n = np.diff(at)
-    words = 1 << np.ceil(np.log2(np.maximum(1, n / 32))).astype(np.int64)
+    words = 1 << np.ceil(np.log2(np.maximum(SHORT, n / 32))).astype(np.int64)
     first = np.zeros(len(n) + 1, np.int64)
     np.cumsum(words, out=first[1:])
     bit = (mix(values) & np.repeat(words * 64 - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(first[:-1] * 64, n)
@@ -185,6 +187,11 @@ def _folded(sketch: str, length: Column) -> Column:
     return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(0), length - 1), word))
 
 
+def _may_link(apart: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that differ in ``apart`` or more can be similar enough."""
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
 def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` that the bitmaps of their sets don't rule out."""
     side = lambda id_, n, p: index.select(F.col("id").alias(id_), F.col("n").alias(n), F.col("sketch").alias(p))
@@ -192,7 +199,7 @@ def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     length = F.least(F.size("p"), F.size("q"))
     bits = F.zip_with(_folded("p", length), _folded("q", length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(bits, F.lit(0), lambda s, x: s + x)
-    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b").distinct()
+    return both.where(_may_link(apart, percent)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,11 +233,17 @@ def _hub_pairs(open_: DataFrame, percent: int, turn: int) -> DataFrame:
             .select(F.col("id").alias("a"), "b").distinct())
 
 
-def _cross_pairs(open_: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents of different components that share an index entry."""
-    other = open_.select("entry", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    return (open_.join(other, "entry").where((F.col("component") < F.col("other")) & _fits("n", "m", percent))
-            .select(F.col("id").alias("a"), "b").distinct())
+def _cross_pairs(open_: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different components that share an index entry.
+
+    The join itself compares short bitmaps, so unlike sets of one entry make no rows."""
+    short = index.select("id", _folded("sketch", F.lit(SHORT)).alias("short"))
+    rows = open_.join(short.select("id", *[F.get("short", F.lit(k)).alias(f"p{k}") for k in range(SHORT)]), "id")
+    other = rows.select("entry", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
+                        *[F.col(f"p{k}").alias(f"q{k}") for k in range(SHORT)])
+    apart = sum(F.bit_count(F.col(f"p{k}").bitwiseXOR(F.col(f"q{k}"))) for k in range(SHORT))
+    alike = (F.col("component") < F.col("other")) & _fits("n", "m", percent) & _may_link(apart, percent)
+    return rows.join(other, "entry").where(alike).select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_duplicates(
@@ -260,7 +273,7 @@ def near_duplicates(
 
     links = copies
     for turn in range(1, HUB_ROUNDS + 2):
-        pairs = _hub_pairs(open_, percent, turn) if turn <= HUB_ROUNDS else _cross_pairs(open_, percent)
+        pairs = _hub_pairs(open_, percent, turn) if turn <= HUB_ROUNDS else _cross_pairs(open_, sketches, percent)
         pairs = scratch.keep(f"pairs-{turn}", _plausible(pairs, sketches, percent))
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         sets = scratch.keep(f"sets-{turn}", _sets_of(named, ids, width))
