@@ -14,10 +14,9 @@ sum is reached; whatever ``e`` shingles a partner lacks, some indexed shingle or
 remains. The number of groups depends on the size class of the set, and a set whose
 partners may be of the next smaller class is indexed for both.
 
-Equal sets are merged before the join. Within one index entry documents are compared with
-one hub at a time, for a few turns; only entries that still hold several components are
-compared further, and only across components. So a large group of near copies costs a
-number of comparisons in proportion to its size, not to its square.
+Equal sets are merged before the join. Within one index entry documents are first compared
+with one hub; only entries that still hold several components are compared further, and
+only across components. Near copies that the hub links are not compared with each other.
 
 Texts that are NULL or have no word have an empty set and link with nothing; a text of
 fewer words than a shingle has one shingle, of all its words. Rows with a NULL id link
@@ -41,8 +40,6 @@ from lodestar.llm.words import hash_words, mix, shingles, small_batches, split_w
 FREQUENT_SHARE = 0.001
 # Mean number of a set's frequent prefix shingles in one pairing group.
 GROUP_SIZE = 3
-# Turns in which documents are compared with single hubs before all remaining pairs are.
-HUB_ROUNDS = 1
 # Text whose shingles are counted together; a larger piece finds frequent ones more surely.
 COUNT_BYTES = 4 << 20
 # 64-bit words of the shortest bitmap of a set; each index entry carries that many for a first check.
@@ -187,9 +184,9 @@ def _folded(sketch: str, length: Column) -> Column:
     return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.transform(F.sequence(F.lit(0), length - 1), word))
 
 
-def _may_link(apart: Column, percent: int) -> Column:
+def _may_link(apart: Column, n: Column, m: Column, percent: int) -> Column:
     """Whether sets of ``n`` and ``m`` shingles that differ in ``apart`` or more can be similar enough."""
-    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
 def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +196,7 @@ def _plausible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     length = F.least(F.size("p"), F.size("q"))
     bits = F.zip_with(_folded("p", length), _folded("q", length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(bits, F.lit(0), lambda s, x: s + x)
-    return both.where(_may_link(apart, percent)).select("a", "b").distinct()
+    return both.where(_may_link(apart, F.col("n"), F.col("m"), percent)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,39 +208,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
-def _fits(n: str, m: str, percent: int) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles can be similar enough."""
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+def _hub_pairs(open_: DataFrame) -> DataFrame:
+    """Each document with one hub of each of its index entries.
 
-
-def _hub_pairs(open_: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with one hub of each of its index entries, if their components differ.
-
-    In the first turn the hub is the document with the most shared entries: an edited copy
-    spends part of its entries on shingles of its own, so this finds the original that the
-    copies are closest to. Later turns draw hubs at random, the same in all entries."""
-    draw = F.xxhash64("id", F.lit(turn))
-    if turn == 1:
-        held = open_.groupBy("id").agg(F.count("*").alias("held"))
-        open_ = open_.join(held, "id")
-        draw = F.struct(-F.col("held"), draw)
-    row = F.struct(draw.alias("draw"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    hubs = open_.groupBy("entry").agg(F.min(row).alias("hub")).select("entry", "hub.b", "hub.m", "hub.other")
-    return (open_.join(hubs, "entry").where((F.col("component") != F.col("other")) & _fits("n", "m", percent))
-            .select(F.col("id").alias("a"), "b").distinct())
+    The hub is the document with the most shared entries: an edited copy spends part of its
+    entries on shingles of its own, so this finds the original that the copies are closest to."""
+    held = open_.groupBy("id").agg(F.count("*").alias("held"))
+    # One shuffle serves the choice of hubs and the join with them, as both read all columns.
+    rows = (open_.join(held, "id").select("entry", F.struct(-F.col("held"), F.col("id")).alias("rank"))
+            .repartition("entry"))
+    hubs = rows.groupBy("entry").agg(F.min("rank").alias("hub"))
+    return (rows.join(hubs, "entry").where(F.col("rank") > F.col("hub"))
+            .select(F.col("rank.id").alias("a"), F.col("hub.id").alias("b")).distinct())
 
 
 def _cross_pairs(open_: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents of different components that share an index entry.
 
     The join itself compares short bitmaps, so unlike sets of one entry make no rows."""
-    short = index.select("id", _folded("sketch", F.lit(SHORT)).alias("short"))
-    rows = open_.join(short.select("id", *[F.get("short", F.lit(k)).alias(f"p{k}") for k in range(SHORT)]), "id")
-    other = rows.select("entry", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
-                        *[F.col(f"p{k}").alias(f"q{k}") for k in range(SHORT)])
-    apart = sum(F.bit_count(F.col(f"p{k}").bitwiseXOR(F.col(f"q{k}"))) for k in range(SHORT))
-    alike = (F.col("component") < F.col("other")) & _fits("n", "m", percent) & _may_link(apart, percent)
-    return rows.join(other, "entry").where(alike).select(F.col("id").alias("a"), "b").distinct()
+    short = index.select("id", "n", _folded("sketch", F.lit(SHORT)).alias("short"))
+    rows = open_.join(short.select("id", "n", *[F.get("short", F.lit(k)).alias(f"s{k}") for k in range(SHORT)]), "id")
+    # Both sides are the same rows, shuffled once.
+    x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
+    apart = sum(F.bit_count(x(f"s{k}").bitwiseXOR(y(f"s{k}"))) for k in range(SHORT))
+    alike = (x("component") < y("component")) & _may_link(apart, x("n"), y("n"), percent)
+    return (rows.alias("x").join(rows.alias("y"), (x("entry") == y("entry")) & alike)
+            .select(x("id").alias("a"), y("id").alias("b")).distinct())
 
 
 def near_duplicates(
@@ -264,29 +254,30 @@ def near_duplicates(
               .where(F.col("id") != F.col("rep")).select(F.col("id").alias("a"), F.col("rep").alias("b")))
     copies = scratch.keep("copies", copies.distinct())
 
-    # Entries held by one set only lead nowhere.
+    # Entries held by one set only lead nowhere. One shuffle serves the count and the join.
     entries = (known.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
-               .select("id", "n", F.explode("entries").alias("entry")))
+               .select("id", F.explode("entries").alias("entry")).repartition("entry"))
     ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    open_ = scratch.keep("open-0", entries.join(ends.select("entry"), "entry").withColumn("component", F.col("id")))
+    shared = scratch.keep("shared", entries.join(ends.select("entry"), "entry"))
     sketches = known.select("id", "n", "sketch")
 
-    links = copies
-    for turn in range(1, HUB_ROUNDS + 2):
-        pairs = _hub_pairs(open_, percent, turn) if turn <= HUB_ROUNDS else _cross_pairs(open_, sketches, percent)
-        pairs = scratch.keep(f"pairs-{turn}", _plausible(pairs, sketches, percent))
+    def linked(pairs: DataFrame, links: DataFrame, step: str) -> DataFrame:
+        """Components of ``links`` and those of ``pairs`` that are similar enough."""
+        pairs = scratch.keep(f"{step}-pairs", _plausible(pairs, sketches, percent))
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = scratch.keep(f"sets-{turn}", _sets_of(named, ids, width))
-        found = scratch.keep(f"found-{turn}", _verified(pairs, sets, percent))
-        scratch.drop(f"sets-{turn}")
-        groups = scratch.keep(f"groups-{turn}", components(links.union(found), scratch, f"turn-{turn}"))
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        if turn <= HUB_ROUNDS:
-            placed = (open_.drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                      .withColumn("component", F.coalesce("component", "id")))
-            ends = placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-            open_ = scratch.keep(f"open-{turn}", placed.join(ends.where("lo != hi").select("entry"), "entry"))
-            scratch.drop(f"open-{turn - 1}")
+        sets = scratch.keep(f"{step}-sets", _sets_of(named, ids, width))
+        found = scratch.keep(f"{step}-found", _verified(pairs, sets, percent))
+        scratch.drop(f"{step}-sets")
+        return scratch.keep(f"{step}-groups", components(links.union(found), scratch, step))
+
+    groups = linked(_hub_pairs(shared), copies, "hub")
+    placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    ends = placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    open_ = scratch.keep("open", placed.join(ends.where("lo != hi").select("entry"), "entry"))
+    scratch.drop("shared")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = linked(_cross_pairs(open_, sketches, percent), links, "cross")
     result = index.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
     return result.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                          F.coalesce("component", "id").alias("component_id"))
