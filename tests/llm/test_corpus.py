@@ -70,6 +70,16 @@ def test_signatures_keep_every_possible_partner():
         assert entries[0] & entries[1]
 
 
+def test_sets_whose_bitmaps_differ_in_length_link(spark):
+    words = [f"w{i}" for i in range(270)]
+    docs = spark.createDataFrame([(i, " ".join(words[:n])) for i, n in enumerate([125, 140, 250, 270])],
+                                 "doc_id long, text string")
+    lengths = np.diff(jaccard_join.odd_sketches(np.arange(259, dtype=np.uint64), np.array([0, 122, 259]))[1])
+    assert lengths.tolist() == [4, 8]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_without_duplicates_keeps_columns_and_odd_rows(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, text, "x"), (2, text, "y"), (None, text, "z"), (3, None, "u"), (3, None, "u")],
