@@ -15,8 +15,8 @@ remains. The number of groups depends on the size class of the set, and a set wh
 partners may be of the next smaller class is indexed for both.
 
 Equal sets are merged before the join. Within one index entry documents are first compared
-with one hub; only entries that still hold several components are compared further, and
-only across components. Near copies that the hub links are not compared with each other.
+with one hub; only entries of three or more documents that still hold several components are
+compared further, and only across components. Near copies that the hub links are not compared with each other.
 
 Texts that are NULL or have no word have an empty set and link with nothing; a text of
 fewer words than a shingle has one shingle, of all its words. Rows with a NULL id link
@@ -219,7 +219,7 @@ def _hub_pairs(open_: DataFrame) -> DataFrame:
             .repartition("entry"))
     hubs = rows.groupBy("entry").agg(F.min("rank").alias("hub"))
     return (rows.join(hubs, "entry").where(F.col("rank") > F.col("hub"))
-            .select(F.col("rank.id").alias("a"), F.col("hub.id").alias("b")).distinct())
+            .select(F.col("rank.id").alias("a"), F.col("hub.id").alias("b")))
 
 
 def _cross_pairs(open_: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -254,11 +254,16 @@ def near_duplicates(
               .where(F.col("id") != F.col("rep")).select(F.col("id").alias("a"), F.col("rep").alias("b")))
     copies = scratch.keep("copies", copies.distinct())
 
-    # Entries held by one set only lead nowhere. One shuffle serves the count and the join.
+    # Entries held by one set only lead nowhere, and one of two sets is a single pair, kept as
+    # one row with its ``partner``. One shuffle serves the count and the join.
     entries = (known.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
                .select("id", F.explode("entries").alias("entry")).repartition("entry"))
-    ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    shared = scratch.keep("shared", entries.join(ends.select("entry"), "entry"))
+    ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                                        F.count("*").alias("holders")).where("lo != hi")
+    shared = scratch.keep("shared", entries.join(ends, "entry").where("holders > 2 or id = lo").select(
+        "id", "entry", F.when(F.col("holders") == 2, F.col("hi")).alias("partner")))
+    single = shared.where("partner is not null").select(F.col("id").alias("a"), F.col("partner").alias("b"))
+    shared = shared.where("partner is null").select("id", "entry")
     sketches = known.select("id", "n", "sketch")
 
     def linked(pairs: DataFrame, links: DataFrame, step: str) -> DataFrame:
@@ -270,7 +275,7 @@ def near_duplicates(
         scratch.drop(f"{step}-sets")
         return scratch.keep(f"{step}-groups", components(links.union(found), scratch, step))
 
-    groups = linked(_hub_pairs(shared), copies, "hub")
+    groups = linked(_hub_pairs(shared).union(single).distinct(), copies, "hub")
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     ends = placed.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
