@@ -63,10 +63,11 @@ def odd_sketches(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     """A bitmap of each set, as 64-bit words, and the index of each set's first word.
 
     Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in
-    shingles. There are at least 2 bits a shingle, a power of two: to compare bitmaps of
-    different lengths, the longer one is folded (Mitzenmacher et al. 2014, odd sketches)."""
+    shingles. Long sets have half a bit to one bit a shingle, which still tells sets that share
+    little from similar ones. Lengths are powers of two: to compare bitmaps of different
+    lengths, the longer one is folded (Mitzenmacher et al. 2014, odd sketches)."""
     n = np.diff(at)
-    words = 1 << np.ceil(np.log2(np.maximum(SHORT, n / 32))).astype(np.int64)
+    words = 1 << np.ceil(np.log2(np.maximum(SHORT, n / 128))).astype(np.int64)
     first = np.zeros(len(n) + 1, np.int64)
     np.cumsum(words, out=first[1:])
     bit = (mix(values) & np.repeat(words * 64 - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(first[:-1] * 64, n)

@@ -71,13 +71,13 @@ def test_signatures_keep_every_possible_partner():
 
 
 def test_sets_whose_bitmaps_differ_in_length_link(spark):
-    words = [f"w{i}" for i in range(270)]
-    docs = spark.createDataFrame([(i, " ".join(words[:n])) for i, n in enumerate([125, 140, 250, 270])],
+    words = [f"w{i}" for i in range(560)]
+    docs = spark.createDataFrame([(i, " ".join(words[:n])) for i, n in enumerate([125, 140, 250, 270, 500, 560])],
                                  "doc_id long, text string")
-    lengths = np.diff(jaccard_join.odd_sketches(np.arange(259, dtype=np.uint64), np.array([0, 122, 259]))[1])
+    lengths = np.diff(jaccard_join.odd_sketches(np.arange(1054, dtype=np.uint64), np.array([0, 497, 1054]))[1])
     assert lengths.tolist() == [4, 8]
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
-    assert got == {0: 0, 1: 0, 2: 2, 3: 2}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
 
 
 def test_without_duplicates_keeps_columns_and_odd_rows(spark):
