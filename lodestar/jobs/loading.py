@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -35,6 +36,8 @@ TEXT_COLUMNS = {"customers": ("customer_zip_code_prefix",)}
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
 
+log = logging.getLogger(__name__)
+
 
 def load_table(spark: SparkSession, path: str, table: str, **kw) -> csvsrc.LoadedTable:
     """Load one export with the table's declared timestamp and text columns."""
@@ -93,10 +96,15 @@ def ingest_raw_files(
 ) -> DataFrame:
     """Load every mapped export into its stored raw table, replacing it whole.
 
-    A missing file is skipped and its previous table kept. Returns the load audit:
+    A missing file is named in a warning and skipped, and its previous table kept. Returns the load audit:
     one row per loaded table with its stored row and column counts.
     """
-    present = [(t, f"{csv_dir}/{f}") for t, f in (files or RAW_FILES).items() if _exists(spark, f"{csv_dir}/{f}")]
+    present = []
+    for name, file in (files or RAW_FILES).items():
+        if _exists(spark, f"{csv_dir}/{file}"):
+            present.append((name, f"{csv_dir}/{file}"))
+        else:
+            log.warning("%s/%s is missing; table %s stays as it is", csv_dir, file, name)
 
     def load_one(item):
         table, path = item

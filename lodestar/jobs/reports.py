@@ -10,10 +10,11 @@ dashboard filters they serve; each function takes them as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.plans import reports as R
 from lodestar.plans.warehouse import StoredWarehouse, Warehouse
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import TableStore, table_store
 
 
 def open_warehouse(spark: SparkSession, raw_dir: str, marts_dir: str | None = None):
@@ -81,9 +82,35 @@ def report_top_categories_filtered(
     return R.top_categories(R.with_category(_star(w, R.ReportFilter.of(start, end, states)), w.dim_product), n)
 
 
-def report_top_category(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+def report_top_category(
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None, start=None, end=None, states=()
+) -> DataFrame:
+    w = open_warehouse(spark, raw_dir, marts_dir)
+    return R.top_category_label(R.with_category(_star(w, R.ReportFilter.of(start, end, states)), w.dim_product))
+
+
+def report_kpis_previous_period(
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2018-01-01", end="2018-08-31", states=("SP", "RJ")
+) -> DataFrame:
+    """Headline figures of a date range and of the same range one year earlier."""
+    w = open_warehouse(spark, raw_dir, marts_dir)
+    current = R.ReportFilter.of(start, end, states)
+    period = lambda name, flt: R.kpis(_star(w, flt)).select(
+        F.lit(name).alias("period"), F.lit(flt.start).alias("start_date"), F.lit(flt.end).alias("end_date"), "*")
+    return period("current", current).union(period("previous", current.year_before()))
+
+
+def dashboard_refresh(
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
+    start="2017-06-01", end="2018-05-31", states=("SP", "MG", "RS"), n: int = 10
+) -> DataFrame:
+    """Every panel of the dashboard for one choice of filters.
+
+    The filtered star rows are stored once, in the shared work folder, and all panels read them."""
     w = open_warehouse(spark, raw_dir, marts_dir)
-    return R.top_category_label(R.with_category(_star(w), w.dim_product))
+    star = table_store(spark, purpose="dashboard").replace("star", _star(w, R.ReportFilter.of(start, end, states)))
+    return R.dashboard(star, w.dim_product, n)
 
 
 def filtered_star_rows(

@@ -10,6 +10,7 @@ ends with the same tables as one uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,8 @@ from lodestar.plans.warehouse import Warehouse
 from lodestar.sources.raw import RawTables
 from lodestar.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 STAGES = ("load", "models", "tests", "validation")
 
 
@@ -149,6 +152,7 @@ class Refresh:
             except RefreshStopped:
                 raise
             except Exception:
+                log.exception("refresh %s: stage %s failed", run_id, stage)
                 res = StageResult(stage, "failed", 1)
             self._record(run_id, res)
             results.append(res)

@@ -47,6 +47,13 @@ class ReportFilter:
 
         return ReportFilter(as_date(start), as_date(end), tuple(states))
 
+    def year_before(self) -> "ReportFilter":
+        """The same range one year earlier; 29 February becomes 28 February."""
+        def back(d):
+            return d and d.replace(year=d.year - 1, day=28 if (d.month, d.day) == (2, 29) else d.day)
+
+        return ReportFilter(back(self.start), back(self.end), self.states)
+
     def date_predicate(self, full_date: Column) -> Column | None:
         preds = []
         if self.start is not None:
@@ -213,6 +220,22 @@ def top_category_label(star_with_category: DataFrame) -> DataFrame:
     return best.agg(F.coalesce(F.first(category_label(F.col("category"))), F.lit(EM_DASH)).alias("label"))
 
 
+def dashboard(star_rows: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
+    """The panels 'headline', 'month', 'category' (the ``n`` best) and 'state' as rows of one table."""
+    def panel(name: str, item: Column, rows: DataFrame, label: Column | None = None) -> DataFrame:
+        return rows.select(F.lit(name).alias("panel"), item.alias("item"), (item if label is None else label).alias("label"),
+                           "revenue", "orders", safe_divide(F.col("revenue"), F.col("orders")).alias("order_value"))
+
+    with_categories = with_category(star_rows, dim_product)
+    headline = star_rows.agg(money_sum_or_zero(F.col("price") * F.col("weight")).alias("revenue"), _orders().alias("orders"))
+    best = (with_categories.groupBy("category").agg(revenue().alias("revenue"), _orders().alias("orders"))
+            .orderBy(F.desc("revenue"), F.asc("category")).limit(n))
+    return (panel("headline", F.lit("all"), headline, top_category_label(with_categories).scalar())
+            .union(panel("month", F.date_format("month", "yyyy-MM-dd"), monthly_trend(star_rows)))
+            .union(panel("category", F.col("category"), best, category_label(F.col("category"))))
+            .union(panel("state", F.col("state"), state_revenue(star_rows))))
+
+
 def states(dim_customer: DataFrame) -> DataFrame:
     """Distinct states of the customer dimension, ascending, NULL last."""
     return dim_customer.select("state").distinct().orderBy(F.asc_nulls_last("state"))
