@@ -1,10 +1,14 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter is a direction on the sphere; a vector passes it if their inner product exceeds a
-bar, and vectors that are close pass many of the same filters. The directions are a product
-code: the dimensions are split into two halves, each half has its own random unit vectors,
-and every pair of them is a filter. Decoding a vector to the filters that it passes takes
-the inner products with the halves' vectors only. Vectors that share a filter are compared.
+A filter is a direction on the sphere; every vector takes the filters closest to it, and
+vectors that are close take some of the same ones. The directions are a product code: the
+space is split at random into two halves, each half has its own random unit vectors, and
+every pair of them is a filter. Finding a vector's best filters takes the inner products with
+the halves' vectors only. Vectors that share a filter are compared.
+
+How many filters a vector takes is tried out for each table: a sample's vectors are paired
+with made partners at just the least cosine, and the number rises until nearly all of these
+pairs share a filter. More vectors, other dimensions or a lower cosine so cost time, not links.
 
 Equal vectors are merged first. Vectors of a filter are compared in square cells of bounded
 size with matrix products, whatever their number; a cell returns how many links each vector
@@ -13,7 +17,7 @@ A pair that shares several filters is counted at the first one only.
 
 Vectors that are NULL, zero or hold a NULL or non-finite component link with nothing, as do
 vectors of another length than most. The search is approximate: every reported link is exact,
-and with the given numbers it finds over 99 of 100 links of cosine 0.95.
+and over 99 of 100 links at the least cosine are found, more of the closer ones.
 """
 
 from __future__ import annotations
@@ -29,32 +33,63 @@ from lodestar.llm.components import components
 from lodestar.llm.scratch import Scratch
 
 MIN_COSINE = 0.95
-# Filters that a vector passes, on average.
-FILTERS_PASSED = 32
-# Vectors in a filter, on average, if they were spread evenly.
-FILTER_VECTORS = 16
+# Filters that a vector takes at least, and the share of made pairs that must share one.
+FILTERS_TAKEN = 8
+SHARED = 0.997
+# Vectors in the table for each filter.
+FILTER_VECTORS = 10
 # Vectors on each side of a cell.
 CELL = 2048
-# Vectors that the bar is set on.
+# Vectors that the number of filters is tried out on.
 SAMPLE = 2000
 
 
-def product_code(dimensions: int, count: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """``count`` random unit vectors for each half of the dimensions."""
+def product_code(dimensions: int, total: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in each of two random halves of the space, for a table of ``total`` vectors."""
     rng = np.random.default_rng(seed)
-    sizes = (dimensions // 2, dimensions - dimensions // 2)
-    halves = [rng.standard_normal((count, max(1, n))).astype(np.float32) for n in sizes]
-    return tuple(h / np.linalg.norm(h, axis=1, keepdims=True) for h in halves)
-
-
-def decode(units: np.ndarray, code: tuple[np.ndarray, np.ndarray], bar: float):
-    """Row and filter of every inner product above ``bar`` (times the square root of 2)."""
-    half = units.shape[1] // 2
-    a = units[:, :half] @ code[0][:, :half].T if half else np.zeros((len(units), len(code[0])), np.float32)
-    b = units[:, half:] @ code[1].T
-    for lo in range(0, len(units), 64):
-        rows, i, j = np.nonzero(a[lo: lo + 64, :, None] + b[lo: lo + 64, None, :] > bar)
-        yield rows + lo, i * len(code[1]) + j
+    count = math.ceil(math.sqrt(max(1, total) / FILTER_VECTORS))
+    axes = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0]
+    # An odd middle axis belongs to both halves.
+    halves = [rng.standard_normal((count, len(h))) @ h for h in (axes[:(dimensions + 1) // 2], axes[dimensions // 2:])]
+    return tuple((h / np.linalg.norm(h, axis=1, keepdims=True)).astype(np.float32) for h in halves)
+
+
+def best_filters(units: np.ndarray, code: tuple[np.ndarray, np.ndarray], taken: int) -> np.ndarray:
+    """The ``taken`` filters (or all, if fewer) with the largest inner products, for each row."""
+    top = min(taken, len(code[0]))
+    # The n-th best sum pairs an i-th and a j-th best part with i * j <= n.
+    i, j = np.array([(i, j) for i in range(top) for j in range(min(top, taken // (i + 1)))]).T
+    out = []
+    for lo in range(0, len(units), 1024):
+        places, parts = [], []
+        for half in code:
+            products = units[lo: lo + 1024] @ half.T
+            at = np.argpartition(-products, top - 1, axis=1)[:, :top]
+            order = np.argsort(-np.take_along_axis(products, at, 1), axis=1)
+            places.append(np.take_along_axis(at, order, 1))
+            parts.append(np.take_along_axis(products, places[-1], 1))
+        size = min(taken, len(i))
+        best = np.argpartition(-(parts[0][:, i] + parts[1][:, j]), size - 1, axis=1)[:, :size]
+        out.append(np.take_along_axis(places[0], i[best], 1) * len(code[1]) + np.take_along_axis(places[1], j[best], 1))
+    return np.concatenate(out)
+
+
+def share_found(units: np.ndarray, code, taken: int, min_cosine: float, seed: int = 7) -> float:
+    """The share of ``units`` that have a filter in common with a random partner at ``min_cosine``."""
+    aside = np.random.default_rng(seed).standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    partners = min_cosine * units + math.sqrt(max(0.0, 1 - min_cosine ** 2)) * aside
+    pairs = zip(*(best_filters(u.astype(np.float32), code, taken) for u in (units, partners)))
+    return float(np.mean([not set(a.tolist()).isdisjoint(b.tolist()) for a, b in pairs]))
+
+
+def filters_needed(units: np.ndarray, code, min_cosine: float) -> int:
+    """How many filters each vector must take for links at ``min_cosine`` to be found."""
+    taken, every = FILTERS_TAKEN, len(code[0]) * len(code[1])
+    while len(units) and taken < every and share_found(units, code, taken, min_cosine) < SHARED:
+        taken += taken // 2
+    return min(taken, every)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -62,7 +97,9 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors``."""
     spark = vectors.sparkSession
     scratch = Scratch(spark, "caps")
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    # Single precision is kept as it comes: half the bytes to shuffle, with the same values.
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("v"))
     sound = (F.col("id").isNotNull() & F.col("v").isNotNull()
              & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("v", lambda x: x != 0))
@@ -72,29 +109,28 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     classes = scratch.keep("classes", usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     total = classes.count()
 
-    count = max(8, math.ceil(math.sqrt(total * FILTERS_PASSED / FILTER_VECTORS)))
-    code = product_code(dimensions, count)
-    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toPandas()["v"]
-    bar = _bar(np.array(sample.tolist(), np.float64).reshape(-1, dimensions), code)
-    shared = spark.sparkContext.broadcast((code, bar))
+    code = product_code(dimensions, total)
+    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow().column("v")
+    shared = spark.sparkContext.broadcast((code, filters_needed(_units(sample, dimensions), code, min_cosine)))
 
     def assign(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            units = _units(batch.column(1), dimensions).astype(np.float32)
-            for found, filters in decode(units, *shared.value):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(filters)], ["id", "filter"])
+            if len(ids):
+                filters = best_filters(_units(batch.column(1), dimensions).astype(np.float32), *shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, filters.shape[1])), pa.array(filters.ravel())],
+                                                 ["id", "filter"])
 
-    passed = scratch.keep("filters", classes.select("id", "v").mapInArrow(assign, "id long, filter long"))
-    sizes = passed.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")
+    taken = scratch.keep("filters", classes.select("id", "v").mapInArrow(assign, "id long, filter long"))
+    sizes = taken.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / CELL).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
-    placed = (passed.join(sizes, "filter").withColumn("parts", parts).withColumn("own", own)
+    placed = (taken.join(sizes, "filter").withColumn("parts", parts).withColumn("own", own)
               .withColumn("other", F.explode(every))
               .select("id", "filter", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       (F.col("own") > F.col("other")).alias("second")))
-    held = passed.groupBy("id").agg(F.sort_array(F.collect_list("filter")).alias("filters"))
+    held = taken.groupBy("id").agg(F.sort_array(F.collect_list("filter")).alias("filters"))
     cells = (placed.join(classes.join(held, "id"), "id").select("filter", "i", "j", "second", "id", "copies", "filters", "v")
              .repartition("filter", "i", "j").sortWithinPartitions("filter", "i", "j"))
 
@@ -127,24 +163,11 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
 def _units(column, dimensions: int) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
+    matrix = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _bar(sample: np.ndarray, code) -> float:
-    """The bar that the sample's vectors exceed ``FILTERS_PASSED`` times on average."""
-    if not len(sample):
-        return 0.0
-    units = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
-    lo, hi = 0.0, 2.0
-    for _ in range(16):
-        mid = (lo + hi) / 2
-        passed = sum(len(rows) for rows, _ in decode(units[:256], code, mid))
-        lo, hi = (mid, hi) if passed > FILTERS_PASSED * len(units[:256]) else (lo, mid)
-    return hi
-
-
 def _cell(cell: pa.Table, dimensions: int, min_cosine: float):
     """Links of one cell: how many each vector has, and a root that it is connected to."""
     if len(cell) < 2:
@@ -165,13 +188,19 @@ def _cell(cell: pa.Table, dimensions: int, min_cosine: float):
     # Pairs that share an earlier filter were counted there.
     filters = cell.column("filters").combine_chunks()
     flat, row = filters.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(filters.offsets.to_numpy()))
-    earlier = flat < cell.column("filter")[0].as_py()
-    kinds, place = np.unique(flat[earlier], return_inverse=True)
-    new = close
-    if len(kinds):
-        has = np.zeros((len(ids), len(kinds)), np.float32)
-        has[row[earlier], place] = 1
-        new = close & (has[left] @ has[right].T == 0)
+    linked = np.zeros(len(ids), bool)
+    linked[left[close.any(axis=1)]] = linked[right[close.any(axis=0)]] = True
+    earlier = (flat < cell.column("filter")[0].as_py()) & linked[row]
+    kinds, place, held = np.unique(flat[earlier], return_inverse=True, return_counts=True)
+    row, many = row[earlier], np.cumsum(held > 1) - 1
+    row, place = row[held[place] > 1], many[place[held[place] > 1]]
+    new = close.copy()
+    a, b = np.flatnonzero(linked[left]), np.flatnonzero(linked[right])
+    for lo in range(0, int((held > 1).sum()), CELL):
+        here = (place >= lo) & (place < lo + CELL)
+        has = np.zeros((len(ids), min(CELL, int(place.max()) + 1 - lo)), np.float32)
+        has[row[here], place[here] - lo] = 1
+        new[np.ix_(a, b)] &= has[left[a]] @ has[right[b]].T == 0
     links = np.zeros(len(ids), np.int64)
     links[left] += new @ copies[right]
     if not one:

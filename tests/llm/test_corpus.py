@@ -161,3 +161,27 @@ def test_close_vectors_match_brute_force(spark):
     assert all(got[i]["n_links"] <= links[i] for i in range(len(units)))
     assert np.mean([got[i]["component_id"] == want[i] for i in range(len(units))]) >= 0.98
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
+
+
+def _pairs_at(cosine, n, dimensions, seed):
+    """Random unit vectors and a partner of each at ``cosine``."""
+    rng = np.random.default_rng(seed)
+    a, b = (rng.standard_normal((n, dimensions)) for _ in range(2))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    return a, cosine * a + np.sqrt(1 - cosine ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+
+
+def test_lone_pairs_near_the_least_cosine_are_found(spark):
+    a, b = _pairs_at(0.9505, 5000, 64, 8)
+    rows = [(i, v) for i, v in enumerate(np.concatenate([a, b]).tolist())]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("vec_id >= 5000 and component_id = vec_id - 5000 and n_links = 1").count() >= 0.99 * 5000
+
+
+@pytest.mark.parametrize("total", [10 ** 4, 10 ** 6, 10 ** 7])
+def test_links_are_not_lost_as_the_table_grows(total):
+    a, _ = _pairs_at(0.95, 2000, 64, 9)
+    code = embedding_dedup.product_code(64, total)
+    taken = embedding_dedup.filters_needed(a, code, 0.95)
+    assert embedding_dedup.share_found(_pairs_at(0.95, 4000, 64, 10)[0], code, taken, 0.95, seed=11) >= 0.99
