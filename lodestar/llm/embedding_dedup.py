@@ -15,8 +15,8 @@ size with matrix products, whatever their number; a cell returns how many links
 has and a spanning forest of them, so the output grows with the vectors, not with their pairs.
 A pair that shares several filters is counted at the first one only.
 
-Vectors that are NULL, zero or hold a NULL or non-finite component link with nothing, as do
-vectors of another length than most. The search is approximate: every reported link is exact,
+Vectors that are NULL, zero or hold a NULL or non-finite component link with nothing. Each
+length of vectors has filters of its own, so only vectors of equal length link. The search is approximate: every reported link is exact,
 and over 99 of 100 links at the least cosine are found, more of the closer ones.
 """
 
@@ -26,6 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,23 +104,26 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sound = (F.col("id").isNotNull() & F.col("v").isNotNull()
              & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("v", lambda x: x != 0))
-    usual = rows.where(sound).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = usual["n"] if usual else 1
-    usable = rows.where(sound & (F.size("v") == dimensions))
+    usable = rows.where(sound)
     classes = scratch.keep("classes", usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    total = classes.count()
-
-    code = product_code(dimensions, total)
-    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow().column("v")
-    shared = spark.sparkContext.broadcast((code, filters_needed(_units(sample, dimensions), code, min_cosine)))
+    filters, before = {}, 0
+    for dimensions, total in classes.groupBy(F.size("v")).count().collect():
+        code = product_code(dimensions, total)
+        sample = (classes.where(F.size("v") == dimensions).orderBy(F.xxhash64("id")).limit(SAMPLE)
+                  .select("v").toArrow().column("v"))
+        filters[dimensions] = code, filters_needed(_units(sample), code, min_cosine), before
+        before += len(code[0]) * len(code[1])
+    shared = spark.sparkContext.broadcast(filters)
 
     def assign(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            if len(ids):
-                filters = best_filters(_units(batch.column(1), dimensions).astype(np.float32), *shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, filters.shape[1])), pa.array(filters.ravel())],
-                                                 ["id", "filter"])
+            sizes = pc.list_value_length(batch.column(1)).to_numpy()
+            for dimensions in np.unique(sizes).tolist():
+                code, number, before = shared.value[dimensions]
+                part = batch.filter(pa.array(sizes == dimensions))
+                best = best_filters(_units(part.column(1)).astype(np.float32), code, number) + before
+                ids = np.repeat(part.column(0).to_numpy(), best.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(best.ravel())], ["id", "filter"])
 
     taken = scratch.keep("filters", classes.select("id", "v").mapInArrow(assign, "id long, filter long"))
     sizes = taken.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")
@@ -142,10 +146,10 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
             bounds = [0, *cuts.tolist()]
             for lo, hi in zip(bounds, bounds[1:]):
-                yield from _cell(table.slice(lo, hi - lo), dimensions, min_cosine)
+                yield from _cell(table.slice(lo, hi - lo), min_cosine)
             rest = table.slice(bounds[-1])
         if rest is not None and len(rest):
-            yield from _cell(rest, dimensions, min_cosine)
+            yield from _cell(rest, min_cosine)
 
     found = scratch.keep("found", cells.mapInArrow(compare, "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -154,21 +158,22 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                        F.coalesce("component", "id").alias("component")))
     linked = usable.join(settled, "v").select("id", "links", "component")
-    lone = rows.where(~F.coalesce(sound & (F.size("v") == dimensions), F.lit(False))).select(
+    lone = rows.where(~F.coalesce(sound, F.lit(False))).select(
         "id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
     return linked.union(lone).select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"),
                                      F.col("component").alias("component_id"),
                                      F.col("id").eqNullSafe(F.col("component")).alias("kept"))
 
 
-def _units(column, dimensions: int) -> np.ndarray:
+def _units(column) -> np.ndarray:
+    """The vectors of a column, all of one length and at least one, scaled to length 1."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    matrix = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+    matrix = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cell(cell: pa.Table, dimensions: int, min_cosine: float):
+def _cell(cell: pa.Table, min_cosine: float):
     """Links of one cell: how many each vector has, and a root that it is connected to."""
     if len(cell) < 2:
         return
@@ -179,7 +184,7 @@ def _cell(cell: pa.Table, dimensions: int, min_cosine: float):
     right = left if one else np.flatnonzero(second)
     if not len(left) or not len(right):
         return
-    units = _units(cell.column("v"), dimensions)
+    units = _units(cell.column("v"))
     close = units[left] @ units[right].T >= min_cosine
     if one:
         np.fill_diagonal(close, False)

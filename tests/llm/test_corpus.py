@@ -185,3 +185,10 @@ def test_links_are_not_lost_as_the_table_grows(total):
     code = embedding_dedup.product_code(64, total)
     taken = embedding_dedup.filters_needed(a, code, 0.95)
     assert embedding_dedup.share_found(_pairs_at(0.95, 4000, 64, 10)[0], code, taken, 0.95, seed=11) >= 0.99
+
+
+def test_vectors_of_every_length_link(spark):
+    rows = [(i, v) for i, v in enumerate([[1.0, 2.0, 3.0]] * 3 + [[1.0, 5.0], [1.0, 5.1], [5.0, -1.0], [2.0], [3.0], [-1.0]])]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == {
+        0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
