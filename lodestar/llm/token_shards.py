@@ -13,12 +13,14 @@ system and keeps a retried task from leaving half a file.
 Encoding uses the ``tokenizers`` library. Its byte-level pre-tokenizer never joins
 text across the start of a word, so each distinct word (with the space before it) is
 encoded once and copied from the worker's table after that; texts with white space
-outside ASCII, or with separator control characters, are encoded whole.
+outside ASCII, with separator control characters, or with a token that was added to the
+vocabulary (such as an end-of-text mark) are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import sys
 import types
 import zlib
@@ -161,7 +163,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._reset()
 
     def _reset(self) -> None:
@@ -183,7 +185,7 @@ class Encoder:
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in one array, and the end of each row in it."""
         data, offsets = text_bytes(column)
-        whole = _rows_with_other_space(data, offsets)
+        whole = np.union1d(_rows_with_other_space(data, offsets), _rows_with(self._added, data, offsets))
         starts = _units(data, offsets)
         ends = np.append(starts[1:], len(data))
         keys = hash_ranges(data, starts, ends)
@@ -250,6 +252,15 @@ def _rows_with_other_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(offsets, at, side="right") - 1)
 
 
+def _rows_with(tokens: list[bytes], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows that hold one of ``tokens``; a row at whose edge one begins or ends may be among them."""
+    raw, at = data.tobytes(), []
+    for token in tokens:
+        for found in re.finditer(re.escape(token), raw):
+            at += [found.start(), found.end() - 1]
+    return np.unique(np.searchsorted(offsets, np.array(at, np.int64), side="right") - 1)
+
+
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts of the pieces that the pre-tokenizer never joins; together they fill the data.
 
