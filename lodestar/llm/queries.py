@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import (conversations, decontamination, embedding_dedup, jaccard_join, language_id, licenses, mixing,
-                          quality, secret_scan, token_shards)
+                          quality, secret_scan, source_divergence, token_shards)
 from lodestar.session import new_work_dir
 
 KEEP_SCORE = 0.7
@@ -94,3 +94,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     token_shards.encode_shards(read(spark, folder, "documents"), path, vocabulary_path())
     return token_shards.read_documents(spark, path)
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from each other and from the language."""
+    return source_divergence.divergence(read(spark, folder, "documents"))
