@@ -45,9 +45,9 @@ def load_table(spark: SparkSession, path: str, table: str, **kw) -> csvsrc.Loade
 
 
 def scan_csv_table(spark: SparkSession, path: str, text_columns=CUSTOMER_COLUMNS) -> DataFrame:
-    """Read one headed, quoted CSV into a typed table, values unchanged. Malformed
-    rows fail the read rather than being cut or dropped."""
-    return csvsrc.load_csv(spark, path, "table", (), text_columns).df
+    """Read one headed, quoted CSV into a typed table, values unchanged: only
+    empty fields are NULL. Malformed rows fail the read rather than being cut or dropped."""
+    return csvsrc.load_csv(spark, path, "table", (), text_columns, tokens=("",)).df
 
 
 def header_columns(spark: SparkSession, path: str) -> DataFrame:

@@ -131,6 +131,9 @@ def infer_types(df: DataFrame, timestamp_columns=(), text_columns=(), extra_aggs
             F.count_if(_is_num(x)).alias(f"n{i}"),
             F.count_if(x.isin(list(BOOLEAN_VALUES))).alias(f"b{i}"),
         ]
+    # A column that no expression reads is skipped by the parser, and with it a wrong number of
+    # fields; so declared columns are counted too.
+    aggs += [F.count(c).alias(f"d{i}") for i, c in enumerate(cols) if c not in free]
     aggs += list(extra_aggs)
     r = df.agg(*aggs).collect()[0]
     rows = r["_rows"]
@@ -207,15 +210,16 @@ def load_csv(
     multi_line: bool | None = None,
     fail_on_unparsable: bool = True,
     fail_on_malformed: bool = True,
+    tokens=NULL_TOKENS,
 ) -> LoadedTable:
-    """Read, null tokens, infer and cast one CSV table (no write).
+    """Read, turn ``tokens`` into NULL, infer and cast one CSV table (no write).
 
     Raises ``LoadError`` when a declared timestamp value does not parse (unless
     ``fail_on_unparsable`` is False, which loads it as NULL and reports the count) or
     when a row does not parse, e.g. has too many fields (unless ``fail_on_malformed``
     is False, which keeps the parsed fields and reports the count).
     """
-    text = null_tokens(read_csv_text(spark, path, multi_line))
+    text = null_tokens(read_csv_text(spark, path, multi_line), tokens)
     ts = [c for c in timestamp_columns if c in text.columns]
     checks = [F.count_if(F.col(CORRUPT).isNotNull()).alias("x__bad")]
     checks += [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("timestamp_ntz").isNull()).alias(f"x_{c}")
@@ -242,7 +246,7 @@ def write_bulk_csv(df: DataFrame, path: str, null_marker: str = "\\N") -> None:
      .csv(path))
 
 
-def write_headed_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """A headed CSV export: NULL as an empty field, standard quoting, spaces kept."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")

@@ -6,6 +6,7 @@ import pytest
 
 from lodestar.jobs import loading
 from lodestar.sources import csv as csvsrc
+from lodestar.sources.raw import RAW_SCHEMAS
 from lodestar.sources.tables import TableStore
 
 
@@ -91,3 +92,22 @@ def test_malformed_rows_and_guarded_inference(spark, tmp_path):
     odd = _write(tmp_path, "g.csv", "a,b\n1d,y\n2,n\n")
     plan = csvsrc.infer_types(csvsrc.read_csv_text(spark, odd))
     assert plan.types == {"a": "string", "b": "string"}
+
+
+@pytest.mark.parametrize("table", loading.RAW_FILES)
+@pytest.mark.parametrize("extra", [1, -1])
+def test_wrong_number_of_fields_is_refused(spark, tmp_path, table, extra):
+    columns = [c.split()[0] for c in RAW_SCHEMAS[f"raw_{table}"].split(", ")]
+    rows = [",".join(columns), "," * (len(columns) - 1), ",".join(["1"] * (len(columns) + extra))]
+    path = _write(tmp_path, f"{table}.csv", "\n".join(rows) + "\n")
+    with pytest.raises(csvsrc.LoadError, match="malformed"):
+        loading.load_table(spark, path, table, fail_on_unparsable=False)
+
+
+def test_plain_scan_changes_no_value(spark, tmp_path):
+    path = _write(tmp_path, "c.csv", ",".join(loading.CUSTOMER_COLUMNS) + '\nNA,None,007,null,"a, ""b"""\n,x,, y ,\n')
+    assert [tuple(r) for r in loading.scan_csv_table(spark, path).collect()] == [
+        ("NA", "None", "007", "null", 'a, "b"'), (None, "x", None, " y ", None)]
+    short = _write(tmp_path, "s.csv", ",".join(loading.CUSTOMER_COLUMNS) + "\na,b\n")
+    with pytest.raises(csvsrc.LoadError, match="malformed"):
+        loading.scan_csv_table(spark, short)
