@@ -14,6 +14,13 @@ sum is reached; whatever ``e`` shingles a partner lacks, some indexed shingle or
 remains. The number of groups depends on the size class of the set, and a set whose
 partners may be of the next smaller class is indexed for both.
 
+Documents that share only a passage must not meet, or entries of common passages would grow
+with the corpus and their pairs with its square. So the prefix of rare shingles is longer than
+needed, by ``extra`` shingles, and linked sets share at least so many of their entries. A document
+with fewer shared entries links with nothing and is left out. Of the others' shared entries the
+most widely held may go too, one less than a partner is sure to share: sorted alike for all
+documents, the least widely held common entry always stays.
+
 Equal sets are merged before the join. Within one index entry documents are first compared
 with one hub; only entries of three or more documents that still hold several components are
 compared further, and only across components. Near copies that the hub links are not compared with each other.
@@ -80,6 +87,18 @@ def spare(n, percent: int):
     return n - (n * percent + 99) // 100
 
 
+def extra(n, percent: int):
+    """How many entries two linked sets of ``n`` or more rare shingles share at least."""
+    return spare(n, percent) // 2 + 1
+
+
+def least_shared(n, n_rare, percent: int):
+    """How many entries a set of ``n`` shingles, ``n_rare`` of them rare, shares with any linked set.
+
+    A linked set may be smaller; one with few rare shingles has all of them in the index."""
+    return np.where(n_rare >= spare(n, percent) + extra(n, percent), extra((n * percent + 99) // 100, percent), 1)
+
+
 def pair_groups(n: int) -> int:
     """Number of pairing groups of the size class (power of two) of a set of ``n``."""
     return max(1, (1 << (int(n).bit_length() - 1)) // (5 * GROUP_SIZE))
@@ -90,7 +109,7 @@ def signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarr
     n = len(rare) + len(frequent)
     need = int(spare(n, percent)) + 1
     if len(rare) >= need:
-        return rare[:need]
+        return rare[: need - 1 + int(extra(n, percent))]
     out = [rare]
     for groups in {pair_groups(n), pair_groups(max(1, (n * percent + 99) // 100))}:
         group = mix(frequent + np.uint64(groups)) % np.uint64(groups)
@@ -130,8 +149,8 @@ def _frequent(docs: DataFrame, width: int, share: float) -> np.ndarray:
 
 
 def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, n, low, high, sketch, entries``: set size, set digest, bitmap of the set and
-    index entries of each text."""
+    """``id, n, low, high, sketch, least, entries``: set size, set digest, bitmap of the set, index
+    entries of each text, and how many of these any linked text has too."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches):
@@ -151,16 +170,18 @@ def _index(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
             entries = [signatures(values[a:b][~is_common[a:b]], values[a:b][is_common[a:b]], percent)
                        if b > a else values[:0] for a, b in zip(at[:-1], at[1:])]
             sketch, first = odd_sketches(values, at)
+            rare = np.concatenate([[0], np.cumsum(~is_common)])[at]
             ends = np.zeros(len(n) + 1, np.int32)
             np.cumsum([len(e) for e in entries], out=ends[1:])
             flat = np.concatenate(entries) if entries else values[:0]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sketch)),
+                 pa.array(least_shared(n, np.diff(rare), percent)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                ["id", "n", "low", "high", "sketch", "entries"])
+                ["id", "n", "low", "high", "sketch", "least", "entries"])
 
-    return docs.mapInArrow(index, "id long, n long, low long, high long, sketch array<long>, entries array<long>")
+    return docs.mapInArrow(index, "id long, n long, low long, high long, sketch array<long>, least long, entries array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -209,6 +230,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
 
 
+def _likely(entries: DataFrame) -> DataFrame:
+    """The ``id, entry`` rows that can lead to a linked set, from ``id, least, entry``."""
+    # One shuffle serves the count and the join.
+    entries = entries.repartition("entry")
+    held = entries.groupBy("entry").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = entries.join(held, "entry").groupBy("id", "least").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "entry"))).alias("held"))
+    sure = F.slice("held", F.lit(1), (F.size("held") - F.col("least") + 1).cast("int"))
+    return shared.where(F.size("held") >= F.col("least")).select("id", F.explode(sure).alias("h")).select("id", "h.entry")
+
+
 def _hub_pairs(open_: DataFrame) -> DataFrame:
     """Each document with one hub of each of its index entries.
 
@@ -257,8 +289,9 @@ def near_duplicates(
 
     # Entries held by one set only lead nowhere, and one of two sets is a single pair, kept as
     # one row with its ``partner``. One shuffle serves the count and the join.
-    entries = (known.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
-               .select("id", F.explode("entries").alias("entry")).repartition("entry"))
+    entries = known.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti").select(
+        "id", "least", F.explode("entries").alias("entry"))
+    entries = _likely(entries).repartition("entry")
     ends = entries.groupBy("entry").agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
                                         F.count("*").alias("holders")).where("lo != hi")
     shared = scratch.keep("shared", entries.join(ends, "entry").where("holders > 2 or id = lo").select(

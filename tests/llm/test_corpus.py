@@ -67,7 +67,8 @@ def test_signatures_keep_every_possible_partner():
         frequent = lambda v: v % np.uint64(10) < np.uint64(rng_share)
         rng_share = int(rng.integers(0, 11))
         entries = [set(jaccard_join.signatures(v[~frequent(v)], v[frequent(v)], 85).tolist()) for v in (x, y)]
-        assert entries[0] & entries[1]
+        least = [jaccard_join.least_shared(len(v), (~frequent(v)).sum(), 85) for v in (x, y)]
+        assert len(entries[0] & entries[1]) >= max(least) >= 1
 
 
 def test_sets_whose_bitmaps_differ_in_length_link(spark):
