@@ -77,11 +77,12 @@ def due_moment(share: Column, place: Column, schedules=SCHEDULES) -> Column:
 
 def plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
          weights=BASE_WEIGHTS, max_repeats: float = MAX_REPEATS, schedules=SCHEDULES) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, source, size, source_size, target, taken`` (words
-    the mix takes, repeats counted) and ``moments``, when each of its passes is due."""
+    """One row per row of ``docs``: ``doc_id, source, text_hash, size, source_size, target, taken``
+    (words the mix takes, repeats counted) and ``moments``, when each of its passes is due."""
     scratch = Scratch(docs.sparkSession, "mixing")
     sized = scratch.keep("sizes", docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
+        word_count(F.col(text_col)).alias("size")))
     buckets = max(64, sized.count() // BUCKET_DOCS)
     draw = F.xxhash64("doc_id", F.lit("mix"))
     sized = sized.withColumn("draw", draw).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
@@ -91,7 +92,7 @@ def plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         Window.unboundedPreceding, -1))
     parts = parts.select(F.col("source").alias("s"), F.col("bucket").alias("k"), F.coalesce(before, F.lit(0)).alias("base"))
     parts = parts.join(targets.withColumnRenamed("source", "t"), F.col("s").eqNullSafe(F.col("t"))).drop("t")
-    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(
+    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "text_hash").rowsBetween(
         Window.unboundedPreceding, -1))
     rows = sized.withColumn("inside", F.coalesce(inside, F.lit(0))).join(
         parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("k")))
@@ -104,7 +105,7 @@ def plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
     share = lambda k: F.when(F.col("target") > 0, F.least(
         F.lit(1.0), (F.col("words_before") + k * F.col("source_size")) / F.col("target"))).otherwise(F.lit(0.0))
     moments = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: due_moment(share(k), F.col("place"), schedules))
-    return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+    return rows.select("doc_id", "source", "text_hash", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                        F.when(F.col("copies") > 0, moments).otherwise(F.array().cast("array<double>")).alias("moments"))
 
 
@@ -112,10 +113,12 @@ def training_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    **options) -> DataFrame:
     """The rows of ``docs``, repeated as the mix asks and sorted by the moment they are due.
 
-    The columns are those of ``docs``. Rows that repeat an id share its passes."""
-    moments = (plan(docs, id_col, text_col, source_col, **options).groupBy("doc_id")
-               .agg(F.max_by("moments", F.size("moments")).alias("_moments"))
-               .select(F.col("doc_id").alias("_id"), "_moments"))
-    due = docs.join(moments, docs[id_col].eqNullSafe(moments["_id"])).select(
-        *[docs[c] for c in docs.columns], F.explode("_moments").alias("_due"))
-    return due.orderBy("_due", id_col).select(*docs.columns)
+    The columns are those of ``docs``. Each row has its own passes; rows that repeat id, source and
+    text are numbered, so that each is joined with one row of the plan."""
+    place = lambda rows: rows.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    planned = place(plan(docs, id_col, text_col, source_col, **options).select(
+        F.struct("doc_id", "source", "text_hash").alias("key"), "moments"))
+    rows = place(docs.select(F.struct(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                                      F.xxhash64(text_col).alias("text_hash")).alias("key"), F.struct("*").alias("row")))
+    due = rows.join(planned, ["key", "nth"]).select("key", "row", F.explode("moments").alias("due"))
+    return due.orderBy("due", "key").select("row.*")

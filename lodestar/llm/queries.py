@@ -85,8 +85,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document the training mix takes."""
-    return mixing.plan(read(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """How much of each document the training mix takes, and at which moments of the run (0 to 1),
+    in the order in which the documents are first due; those left out come last."""
+    rows = mixing.plan(read(spark, folder, "documents"))
+    return rows.orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id").select(
+        "doc_id", "size", "source_size", "target", "taken", F.col("moments").alias("positions"))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.llm import conversations, decontamination, embedding_dedup, jaccard_join, mixing
 
@@ -93,20 +94,30 @@ def test_without_duplicates_keeps_columns_and_odd_rows(spark):
 def test_contained_items_match_sets(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghij", k=4))
-    items = {i: [word() for _ in range(n)] for i, n in enumerate([15, 20, 40, 59, 3])}
+    items = {i: [word() for _ in range(n)] for i, n in enumerate([15, 20, 40, 59, 3, 1, 2, 4, 5])}
     docs = {}
     for i, words in items.items():
         for edits in (0, 1, 3):
             docs[len(docs)] = [word() for _ in range(3000)] + _edited(words, rng, edits) + [word() for _ in range(50)]
     docs[len(docs)] = items[4]
-    runs = lambda w: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or {tuple(w)}
-    want = {(d, i) for d, w in docs.items() for i, v in items.items() if 100 * len(runs(w) & runs(v)) >= 80 * len(runs(v))}
+    runs = lambda w, n: {tuple(w[k:k + n]) for k in range(len(w) - n + 1)}
+    want = {(d, i) for d, w in docs.items() for i, v in items.items() for n in [min(5, len(v))]
+            if 100 * len(runs(w, n) & runs(v, n)) >= 80 * len(runs(v, n))}
     frame = lambda rows, name: spark.createDataFrame([(k, " ".join(v).title() + ".") for k, v in rows.items()] + [(None, "a"), (99, None)],
                                                      f"{name} long, text string")
     got = decontamination.contained_items(frame(docs, "doc_id"), frame(items, "item_id"))
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
 
 
+def test_items_of_a_few_words_are_found_inside_texts(spark):
+    items = spark.createDataFrame([(1, "Who wrote war?"), (2, "peace"), (3, "..."), (None, "then")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so who wrote war and peace then", 0), (2, "who wrote", 0), (3, "who wrote the war", 0)],
+                                 "doc_id long, text string, _found int")
+    got = decontamination.contained_items(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (1, 2)}
+    assert sorted(r["doc_id"] for r in decontamination.without_items(docs, items).collect()) == [2, 3]
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "bot", "yes"), (2, 0, "user", "hi"), (2, 1, "bot", "yes"), (2, 2, "user", "so"),
              (3, 0, "user", "hi"), (3, 1, "bot", "no"), (4, 0, "user", "hi"), (4, 1, "bot", "no"), (4, 1, "bot", "no"),
@@ -146,6 +157,43 @@ def test_mix_meets_its_targets(spark):
     assert mixing.training_order(docs).count() == len(moments)
 
 
+def test_moments_invert_the_schedules(spark):
+    shares = np.linspace(0, 1, 41)
+    table = spark.createDataFrame([(float(x), p) for x in shares for p in range(3)], "share double, place int")
+    got = table.select("share", "place", mixing.due_moment(F.col("share"), F.col("place")).alias("moment")).collect()
+    steps = np.linspace(0, 1, 100_001)
+    for place, phases in enumerate(mixing.SCHEDULES):
+        rate = np.array(phases)[np.minimum((steps[:-1] * len(phases)).astype(int), len(phases) - 1)]
+        used = np.concatenate([[0], np.cumsum(rate) / rate.sum()])
+        for r in (r for r in got if r["place"] == place):
+            assert r["moment"] == pytest.approx(steps[min(np.searchsorted(used, r["share"] - 1e-12), 100_000)], abs=1e-4)
+
+
+def test_order_follows_the_moments_of_each_row(spark):
+    rows = [(i % 40 if i % 7 else None, f"w{i} " * (i % 9), "ab"[i % 2] if i % 5 else None, i) for i in range(400)]
+    rows += [rows[5]] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _due int")
+    passes = {}
+    for r in mixing.plan(docs).collect():
+        passes.setdefault((r["doc_id"], r["source"], r["text_hash"]), []).extend(r["moments"])
+    ordered = mixing.training_order(docs)
+    assert ordered.columns == docs.columns
+    got = ordered.withColumn("text_hash", F.xxhash64("text")).collect()
+    assert len(got) == sum(map(len, passes.values()))
+    left = {key: sorted(moments) for key, moments in passes.items()}
+    due = [left[r["doc_id"], r["source"], r["text_hash"]].pop(0) for r in got]
+    assert due == sorted(due) and not any(left.values())
+
+
+@pytest.mark.parametrize("apply", [
+    lambda d: jaccard_join.near_duplicates(d), lambda d: jaccard_join.without_duplicates(d), lambda d: mixing.plan(d),
+    lambda d: mixing.training_order(d), lambda d: decontamination.without_items(d, d.withColumnRenamed("doc_id", "item_id")),
+    lambda d: conversations.maximal_conversations(d.selectExpr("doc_id conv_id", "doc_id turn", "source role", "text")),
+    lambda d: embedding_dedup.near_duplicates(d.selectExpr("doc_id vec_id", "array(1D) embedding"))])
+def test_empty_tables(spark, apply):
+    assert apply(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
 def test_close_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((40, 16))
