@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from lodestar.functions.calendar import date_from_key, month_start
 from lodestar.operators.merge import latest_per_key, upsert
 from lodestar.plans import marts
+from lodestar.plans.clean import publish_clean
 from lodestar.plans.staging import stg_customers
 from lodestar.plans.warehouse import Warehouse
-from lodestar.sources.raw import numbered_rows, read_raw
+from lodestar.session import new_work_dir
+from lodestar.sources.raw import RawTables, numbered_rows, read_raw
+from lodestar.sources.releases import Releases
 from lodestar.sources.tables import TableStore, table_store
 
 
@@ -61,6 +64,12 @@ def fact_orders_by_month(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     return stored.select(*fact.columns, F.col("purchase_month").cast("date").alias("purchase_month"))
 
 
+def publish_clean_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish marts built from the raw rows that pass every test; what became of each table's rows."""
+    releases = Releases(spark, warehouse_dir or new_work_dir(spark, "clean"))
+    return publish_clean(spark, RawTables(spark, raw_dir), releases)[0]
+
+
 # DuckDB statements: the stored month-partitioned fact, and what an atomic replace
 # leaves after a good replace followed by a failed one.
 

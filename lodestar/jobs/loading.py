@@ -6,7 +6,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.rows import row_for_each
@@ -121,6 +121,51 @@ def ingest_raw_files(
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rows_before, rows_after, rows_added, rows_removed`` of two versions of a table.
+
+    Whole rows are compared, NULL equal to NULL and repeats counted, in one grouped count over both
+    versions. Where a column's type has changed, numbers are compared as numbers and other values as
+    text; a column that one version lacks is NULL there."""
+    types = dict(before.dtypes), dict(after.dtypes)
+    numbers = {"bigint", "double", "int"}
+
+    def column(name: str, own: dict) -> Column:
+        kinds = {t[name] for t in types if name in t}
+        common = next(iter(kinds)) if len(kinds) == 1 else "double" if kinds <= numbers else "string"
+        return (F.col(name) if name in own else F.lit(None)).cast(common).alias(name)
+
+    names = list(types[1] | types[0])
+    version = lambda df, own, old, new: df.select(
+        *[column(n, own) for n in names], F.lit(old).alias("old_row"), F.lit(new).alias("new_row"))
+    both = version(before, types[0], 1, 0).union(version(after, types[1], 0, 1))
+    counts = both.groupBy(*names).agg(F.sum("old_row").alias("m"), F.sum("new_row").alias("n"))
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).alias(name)
+    more = lambda a, b: F.greatest(F.col(a) - F.col(b), F.lit(0))
+    return counts.agg(total("m", "rows_before"), total("n", "rows_after"), total(more("n", "m"), "rows_added"),
+                      total(more("m", "n"), "rows_removed"))
+
+
+def reload_changes(spark: SparkSession, csv_dir: str, store: TableStore, files: dict[str, str] | None = None) -> DataFrame:
+    """Load a new delivery of exports and report, per table, what changed since the last load:
+    ``table_name, file_found`` and the counts of ``row_changes``. The table of a missing file stays."""
+    files = files or RAW_FILES
+    before = {t: store.read(t) for t in files if store.exists(t)}
+    found = {t: _exists(spark, f"{csv_dir}/{file}") for t, file in files.items()}
+    ingest_raw_files(spark, csv_dir, store, files)
+    parts = []
+    for table in files:
+        if not store.exists(table):
+            continue
+        after = store.read(table)
+        parts.append(row_changes(before.get(table, after.limit(0)), after).select(
+            F.lit(table).alias("table_name"), F.lit(found[table]).alias("file_found"), "*"))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, file_found boolean, rows_before bigint, rows_after bigint, "
+                                         "rows_added bigint, rows_removed bigint")
+    return reduce(DataFrame.union, parts)
+
+
 def bulk_export_lines(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
     """Write ``df`` as headerless bulk-load CSV and return the written lines."""
     csvsrc.write_bulk_csv(df, out_dir)

@@ -128,3 +128,8 @@ class TableStore:
 def table_store(spark: SparkSession, root: str | None = None, purpose: str = "warehouse") -> TableStore:
     """A ``TableStore`` at ``root``, or in a fresh folder below the session's work root."""
     return TableStore(spark, root or new_work_dir(spark, purpose))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, such as those of a partitioned table."""
+    return [name for name in _Fs(spark, path).children(path) if not name.startswith("_")]
