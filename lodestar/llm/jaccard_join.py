@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
@@ -51,6 +51,8 @@ GROUP_SIZE = 3
 COUNT_BYTES = 4 << 20
 # 64-bit words of the shortest bitmap of a set; each index entry carries that many for a first check.
 SHORT = 4
+# Earlier entries of a document that tell whether a pair has met before.
+LOOK_BACK = 6
 # Ids up to this number are sent to all tasks to pick their texts (8 bytes each).
 BROADCAST_IDS = 4_000_000
 
@@ -258,13 +260,19 @@ def _hub_pairs(open_: DataFrame) -> DataFrame:
 def _cross_pairs(open_: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents of different components that share an index entry.
 
-    The join itself compares short bitmaps, so unlike sets of one entry make no rows."""
+    The join itself compares short bitmaps, so unlike sets of one entry make no rows. Similar ones
+    share many entries, so each row also carries the document's ``LOOK_BACK`` entries before it: two
+    documents that have one of these in common have met there already."""
     short = index.select("id", "n", _folded("sketch", F.lit(SHORT)).alias("short"))
     rows = open_.join(short.select("id", "n", *[F.get("short", F.lit(k)).alias(f"s{k}") for k in range(SHORT)]), "id")
+    in_order = Window.partitionBy("id").orderBy("entry")
+    before = F.array(*[F.lag("entry", k + 1).over(in_order) for k in range(LOOK_BACK)])
+    rows = rows.withColumn("before", F.array_compact(before))
     # Both sides are the same rows, shuffled once.
     x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
     apart = sum(F.bit_count(x(f"s{k}").bitwiseXOR(y(f"s{k}"))) for k in range(SHORT))
-    alike = (x("component") < y("component")) & _may_link(apart, x("n"), y("n"), percent)
+    alike = ((x("component") < y("component")) & _may_link(apart, x("n"), y("n"), percent)
+             & ~F.arrays_overlap(x("before"), y("before")))
     return (rows.alias("x").join(rows.alias("y"), (x("entry") == y("entry")) & alike)
             .select(x("id").alias("a"), y("id").alias("b")).distinct())
 
