@@ -60,8 +60,12 @@ class TableStore:
         return [v for v in self._fs.children(d) if v.startswith("v") and self._fs.exists(f"{d}/{v}/{COMMIT_MARKER}")]
 
     def current_path(self, name: str) -> str | None:
-        vs = self.versions(name)
-        return f"{self._table_dir(name)}/{vs[-1]}" if vs else None
+        d = self._table_dir(name)
+        # Newest first, as a table that changes often has many versions.
+        for v in reversed(self._fs.children(d)):
+            if v.startswith("v") and self._fs.exists(f"{d}/{v}/{COMMIT_MARKER}"):
+                return f"{d}/{v}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None

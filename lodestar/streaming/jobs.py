@@ -5,16 +5,15 @@ Each job reads an append-only stream of exported rows (``parquet_stream``), runs
 often as needed) and keeps its progress in a checkpoint folder, so a restart neither
 loses nor repeats input. Outputs are exactly-once because every sink is idempotent:
 
-* keyed results (latest order state, running totals) are kept as append logs:
-  ``foreachBatch`` adds each batch's new or updated rows as one committed part and
-  readers take the latest row per key, so a batch costs its own size and replaying a
-  batch after a crash adds identical rows that collapse;
-* append-only outputs (fact pairs, clean and quarantined items) use the file sink,
+* keyed tables (latest order state, running totals, revenue per month) and the fact are
+  changed by ``foreachBatch``, which publishes a batch's rows together with its number
+  (``lodestar.streaming.tables``), so a batch that is replayed after a crash counts once;
+* append-only outputs (clean and quarantined items) use the file sink,
   whose commit log records each batch once.
 
 Running aggregates use the state store (``groupBy`` in update mode). Distinct counts,
-which streaming aggregation cannot keep, are derived at read time from state kept
-per ``(month, order_id)``.
+which streaming aggregation cannot keep, are taken from totals kept per
+``(month, order_id)``.
 """
 
 from __future__ import annotations
@@ -26,12 +25,13 @@ from lodestar.functions.calendar import date_key, month_start
 from lodestar.functions.keys import composite_key
 from lodestar.functions.money import money
 from lodestar.operators.joins import lookup_join
-from lodestar.operators.merge import latest_per_key
 from lodestar.plans import marts
 from lodestar.plans.checks import with_failed_rules
 from lodestar.plans.staging import valid_item_amounts
 from lodestar.plans.warehouse import Warehouse
+from lodestar.sources.releases import Release
 from lodestar.sources.tables import TableStore
+from lodestar.streaming.tables import KeyedTable, StreamTables
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -51,48 +51,44 @@ def _run(writer) -> None:
 
 def orders_latest(stream: DataFrame, store: TableStore, checkpoint: str, order_col: str = "_arrival",
                   name: str = "orders_latest") -> DataFrame:
-    """Keep the latest state of each order: per order id the row that arrived last
-    (greatest ``order_col``) wins; NULL ids are dropped, late rows are never dropped.
+    """Keep the latest state of each order in the table ``name``: per order id the row that
+    arrived last (greatest ``order_col``) wins; NULL ids are dropped, late rows are never dropped."""
+    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+    latest = KeyedTable(tables, name, ["order_id"], order_col)
 
-    Each batch only appends its rows to a log; the state is the latest row per id
-    over the log, so a batch costs its own size and a replayed batch changes nothing.
-    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where(F.col("order_id").isNotNull())
+        tables.once(batch, batch_id, lambda release: latest.upsert(release, known))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, batch.where(F.col("order_id").isNotNull()))
-
-    _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
-    log = store.read_log(name, stream.schema)
-    return latest_per_key(log, "order_id", order_col).drop(order_col)
+    _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    return latest.finish(stream.schema).drop(order_col)
 
 
 # -- running payment totals -----------------------------------------------------
 
-def _updates_log(store: TableStore, name: str):
-    """A ``foreachBatch`` function appending each batch's updated groups, tagged with
-    the batch number, to the log ``name``."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
-
-    return append
-
-
 def payment_totals(stream: DataFrame, store: TableStore, checkpoint: str, name: str = "payment_totals") -> DataFrame:
     """Running total and count of valid payments per order (NULL order id is one
-    group), kept in the state store; each batch appends its updated totals and the
-    current totals are the latest update per order."""
+    group), summed in the state store; each batch brings its updated totals into the table ``name``."""
     units = money(F.col("payment_value"))
     running = (stream.where(F.col("payment_value") >= 0)
                .groupBy("order_id")
                .agg(F.sum(units).alias("units"), F.count("*").alias("payment_count")))
-    _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
-         .option("checkpointLocation", checkpoint))
-    log = store.read_log(name, "order_id string, units decimal(38,8), payment_count bigint, _batch bigint")
-    return latest_per_key(log, "order_id", "_batch", drop_null_keys=False).select(
+    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+    totals = KeyedTable(tables, name, ["order_id"], "_batch")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        tables.once(batch, batch_id, lambda release: totals.upsert(release, _numbered(batch, batch_id)))
+
+    _run(running.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    return totals.finish("order_id string, units decimal(38,8), payment_count bigint, _batch bigint").select(
         "order_id", F.col("units").cast("double").alias("total_payment_value"), "payment_count")
 
 
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Running totals with the number of their batch: the totals of a later one hold."""
+    return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+
 # -- monthly revenue ------------------------------------------------------------
 
 def order_month_weights(w: Warehouse) -> DataFrame:
@@ -107,9 +103,12 @@ def order_month_weights(w: Warehouse) -> DataFrame:
 
 
 def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoint: str,
-                    name: str = "month_order_revenue") -> DataFrame:
+                    name: str = "monthly_revenue") -> DataFrame:
     """Revenue and distinct orders per purchase month as items stream in (late items
-    update their month). State is kept per (month, order id)."""
+    update their month), in the table ``name``.
+
+    Totals are kept per month and order. A batch works out anew the months that its items belong to,
+    mostly the latest ones, and leaves the rest."""
     # The static side is stored once, so micro-batches read a table instead of
     # re-deriving it from the raw tables every time.
     ctx = store.replace(f"{name}_order_context", order_month_weights(w))
@@ -121,33 +120,61 @@ def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoin
             .withColumn("weight", F.col("order_weight") * F.coalesce(F.col("j"), F.lit(1))))
     running = star.groupBy("month", "order_id").agg(
         F.sum(money(F.col("price") * F.col("weight"))).alias("units"))
-    _run(running.writeStream.outputMode("update").foreachBatch(_updates_log(store, name))
-         .option("checkpointLocation", checkpoint))
-    log = store.read_log(name, "month date, order_id string, units decimal(38,8), _batch bigint")
-    current = latest_per_key(log, ["month", "order_id"], "_batch")
-    return (current.groupBy("month")
-            .agg(F.sum("units").cast("double").alias("revenue"), F.count("*").alias("orders"))
-            .orderBy("month"))
+    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+    orders = KeyedTable(tables, "month_orders", ["month", "order_id"], "_batch")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        def change(release: Release) -> None:
+            added = orders.upsert(release, _numbered(batch, batch_id))
+            touched = F.col("month").isin([r["month"] for r in added.select("month").distinct().collect()])
+            months = (orders.rows(release).where(touched).groupBy("month")
+                      .agg(F.sum("units").cast("double").alias("revenue"), F.count("*").alias("orders")))
+            if name in release.tables:
+                months = months.union(tables.releases.read(name, release).where(~touched))
+            tables.set(release, name, months.coalesce(1))
+
+        tables.once(batch, batch_id, change)
+
+    _run(running.writeStream.outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
+    release = tables.releases.current()
+    if name not in release.tables:
+        return store.spark.createDataFrame([], "month date, revenue double, orders bigint")
+    return tables.releases.read(name, release).orderBy("month")
 
 
 # -- fact rows from two streams ---------------------------------------------------
 
-def fact_pairs(items: DataFrame, orders: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append every (valid item, order row) pair with equal order id, whichever
-    arrives first: a stream-stream inner join (both sides kept in state)."""
+def fact_items(items: DataFrame, orders: DataFrame, w: Warehouse, store: TableStore, checkpoint: str,
+               name: str = "fact_items") -> DataFrame:
+    """Append a fact row to the table ``name`` for every valid item and order row with equal
+    order id, whichever arrives first: a stream-stream inner join (both sides kept in state).
+
+    Pairs wait in a table of their own until the streams have been read; then customers, products and
+    payment totals are looked up once for all of them. A run that fails before that leaves its
+    pairs to the next."""
     i = items.where(valid_item_amounts() & F.col("order_id").isNotNull()).select(
         "order_id", "order_item_id", "product_id", "price", "freight_value")
     o = orders.where(F.col("order_id").isNotNull()).select(
         F.col("order_id").alias("o_order_id"), "customer_id", "order_status", "order_purchase_timestamp")
     pairs = i.join(o, i["order_id"] == o["o_order_id"]).drop("o_order_id")
-    _run(pairs.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
+    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tables.once(batch, batch_id, lambda release: tables.add(release, "waiting_pairs", batch))
+
+    _run(pairs.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).outputMode("append"))
+    release = tables.releases.current()
+    if "waiting_pairs" in release.tables:
+        tables.add(release, name, _fact_rows(tables.releases.read("waiting_pairs", release), w))
+        del release.tables["waiting_pairs"]
+        tables.releases.publish(release)
+    if name not in release.tables:
+        return _fact_rows(store.spark.createDataFrame([], pairs.schema), w)
+    return tables.releases.read(name, release)
 
 
-def facts_from_pairs(spark: SparkSession, sink: str, w: Warehouse) -> DataFrame:
-    """The fact rows: stored pairs looked up against customers, products and payment
-    totals read as tables now."""
-    pairs = spark.read.parquet(sink)
+def _fact_rows(pairs: DataFrame, w: Warehouse) -> DataFrame:
+    """Fact rows of item-order pairs, with keys and payment totals as the tables hold them now."""
     keyed = pairs.join(w.dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
     keyed = lookup_join(keyed, w.dim_product.select("product_id", "product_key"), "product_id", probe=w.dim_product)
     totals = marts.order_payment_totals(w.staging.order_payments).select(
