@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.plans import reports as R
+from lodestar.plans.daily_sales import DailySales
 from lodestar.plans.warehouse import StoredWarehouse, Warehouse
+from lodestar.session import new_work_dir
 from lodestar.sources.tables import TableStore, table_store
 
 
@@ -113,6 +115,19 @@ def dashboard_refresh(
     return R.dashboard(star, w.dim_product, n)
 
 
+def daily_sales(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, sales_dir: str | None = None) -> DailySales:
+    """Store the daily totals of all sales in ``sales_dir``, a shared folder."""
+    w = open_warehouse(spark, raw_dir, marts_dir)
+    sales = DailySales(spark, sales_dir or new_work_dir(spark, "daily-sales"))
+    sales.refresh(_star(w), w.dim_product)
+    return sales
+
+
+def rolling_sales_summary(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, days: int = 30) -> DataFrame:
+    """Revenue and distinct orders of the last ``days`` days, for every day."""
+    return daily_sales(spark, raw_dir, marts_dir).trailing(days)
+
+
 def filtered_star_rows(
     spark: SparkSession, raw_dir: str, marts_dir: str | None = None,
     start="2017-06-01", end="2018-05-31", states=("SP", "RJ", "MG", "RS")

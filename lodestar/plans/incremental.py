@@ -29,10 +29,21 @@ from lodestar.sources.tables import folder_names
 MONTH = "purchase_month"
 
 
-def _with_month(fact: DataFrame) -> DataFrame:
+def with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH, month_start(date_from_key(F.col("date_key"))).cast("string"))
 
 
+def write_months(releases: Releases, fact: DataFrame, months: dict[str, str]) -> None:
+    """Write fact rows with their month, and enter each month's folder in ``months``.
+
+    A busy month is spread over several tasks."""
+    folder = releases.write("fact_orders", fact.repartitionByRange(MONTH, "order_id"), partition_by=MONTH)
+    for name in folder_names(releases.spark, folder):
+        months[name] = f"{folder}/{name}"
+    if not months:
+        months["none"] = releases.write("fact_orders", fact.drop(MONTH))
+
+
 class IncrementalWarehouse:
     """A warehouse below ``root`` that grows by deliveries."""
 
@@ -85,20 +96,14 @@ class IncrementalWarehouse:
             orders, items, payments = (df.join(affected, "order_id", "left_semi") for df in (orders, items, payments))
         fact = marts.fact_orders(S.stg_orders(orders), S.stg_order_items(items), S.stg_order_payments(payments),
                                  self.releases.read("dim_customer", after), self.releases.read("dim_product", after))
-        fact = _with_month(fact)
+        fact = with_month(fact)
         if months:
             # The new rows are read twice, for their months and to be written.
             fact = self.spark.read.parquet(self.releases.write("affected_facts", fact))
-            stored = _with_month(self.releases.read("fact_orders", before))
+            stored = with_month(self.releases.read("fact_orders", before))
             changed = stored.join(affected, "order_id", "left_semi").select(MONTH).union(fact.select(MONTH)).distinct()
             names = {f"{MONTH}={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in changed.collect()}
             old = [folder for name in names if (folder := months.pop(name, None))]
             if old:
-                kept = _with_month(self.spark.read.parquet(*old)).join(affected, "order_id", "left_anti")
-        fact = fact if kept is None else fact.unionByName(kept)
-        # A busy month is spread over several tasks.
-        folder = self.releases.write("fact_orders", fact.repartitionByRange(MONTH, "order_id"), partition_by=MONTH)
-        for name in folder_names(self.spark, folder):
-            months[name] = f"{folder}/{name}"
-        if not months:
-            months["none"] = self.releases.write("fact_orders", fact.drop(MONTH))
+                kept = with_month(self.spark.read.parquet(*old)).join(affected, "order_id", "left_anti")
+        write_months(self.releases, fact if kept is None else fact.unionByName(kept), months)

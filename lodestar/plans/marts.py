@@ -98,14 +98,19 @@ def fact_orders(
     stg_order_payments: DataFrame,
     dim_customer_df: DataFrame,
     dim_product_df: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Order-item fact (see module docstring for the plan)."""
-    customer_keys = dim_customer_df.select("customer_id", "customer_key")
+    """Order-item fact (see module docstring for the plan).
+
+    ``carry`` names further columns of the order or its customer row to keep."""
+    customer_keys = dim_customer_df.select(
+        "customer_id", "customer_key", *[c for c in carry if c in dim_customer_df.columns])
     orders = stg_orders.where(F.col("order_id").isNotNull()).select(
         "order_id",
         "customer_id",
         "order_status",
         date_key(F.to_date("purchased_at")).alias("date_key"),
+        *[c for c in carry if c in stg_orders.columns],
     )
     orders_keyed = orders.join(customer_keys, "customer_id", "left").drop("customer_id")
 
@@ -131,4 +136,5 @@ def fact_orders(
         "price",
         "freight_value",
         "payment_value",
+        *carry,
     )

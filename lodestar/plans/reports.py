@@ -106,13 +106,13 @@ def _bounded_fact(fact: DataFrame, flt: ReportFilter) -> DataFrame:
     return f
 
 
-def customer_weights(dim_customer: DataFrame, flt: ReportFilter = NO_FILTER) -> DataFrame:
-    """``(customer_key, state, customer_weight)``: customer rows per key and state."""
+def customer_weights(dim_customer: DataFrame, flt: ReportFilter = NO_FILTER, columns=("state",)) -> DataFrame:
+    """``(customer_key, *columns, customer_weight)``: customer rows per key and attributes."""
     dc = dim_customer.where(F.col("customer_key").isNotNull())
     pred = flt.state_predicate(F.col("state"))
     if pred is not None:
         dc = dc.where(pred)
-    return dc.groupBy("customer_key", "state").agg(F.count("*").alias("customer_weight"))
+    return dc.groupBy("customer_key", *columns).agg(F.count("*").alias("customer_weight"))
 
 
 def product_weights(dim_product: DataFrame) -> DataFrame:
@@ -131,8 +131,9 @@ def star(
     flt: ReportFilter = NO_FILTER,
     fact_columns=("order_id", "product_key", "price", "freight_value"),
     date_columns=("full_date",),
+    customer_columns=("state",),
 ) -> DataFrame:
-    """Weighted star rows: the fact columns asked for, the date columns, ``state`` and
+    """Weighted star rows: the fact, date and customer columns asked for and
     ``weight`` (the number of star rows each output row stands for)."""
     f = _bounded_fact(fact, flt).select("date_key", "customer_key", *fact_columns)
 
@@ -142,7 +143,7 @@ def star(
         d = d.where(dp)
     d = broadcast_calendar(d)
 
-    c = customer_weights(dim_customer, flt)
+    c = customer_weights(dim_customer, flt, customer_columns)
     c, _ = bounded_broadcast(c, probe=dim_customer)
 
     rows = f.join(d, "date_key").join(c, "customer_key")
