@@ -2,7 +2,7 @@
 
 import pytest
 
-from lodestar.jobs import analysis, audits, models, quality
+from lodestar.jobs import analysis, audits, models, money_flow, orders, quality
 from lodestar.plans import staging as S
 
 from .helpers import assert_same_rows, duck, rows
@@ -36,6 +36,10 @@ CASES = [
     (quality.test_accepted_values, quality.TEST_ACCEPTED_VALUES_SQL),
     (analysis.seller_shipping_delays, analysis.SELLER_SHIPPING_DELAYS_SQL),
     (analysis.customer_cohorts, analysis.CUSTOMER_COHORTS_SQL),
+    (money_flow.allocated_payments, money_flow.ALLOCATED_PAYMENTS_SQL),
+    (money_flow.revenue_reconciliation, money_flow.REVENUE_RECONCILIATION_SQL),
+    (orders.seller_cancellation_rates, orders.SELLER_CANCELLATION_RATES_SQL),
+    (orders.order_backlog_daily, orders.ORDER_BACKLOG_DAILY_SQL),
 ]
 
 
