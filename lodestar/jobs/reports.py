@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.plans import reports as R
+from lodestar.plans.cities import city_revenue
 from lodestar.plans.daily_sales import DailySales
 from lodestar.plans.warehouse import StoredWarehouse, Warehouse
 from lodestar.session import new_work_dir
@@ -115,6 +116,11 @@ def dashboard_refresh(
     return R.dashboard(star, w.dim_product, n)
 
 
+def city_revenue_unified(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, raw_dir, marts_dir)
+    return city_revenue(_star(w, customer_columns=("state", "city")), w.dim_customer)
+
+
 def daily_sales(spark: SparkSession, raw_dir: str, marts_dir: str | None = None, sales_dir: str | None = None) -> DailySales:
     """Store the daily totals of all sales in ``sales_dir``, a shared folder."""
     w = open_warehouse(spark, raw_dir, marts_dir)
