@@ -3,6 +3,9 @@ monthly revenue forecast.
 
 Features are built with DataFrame aggregations; models are Spark ML estimators, which
 train with distributed passes over the feature rows (no row leaves the executors).
+Estimators and evaluators read their rows many times, so each job stores its features
+once, below the session's work folder, and trains on the stored rows: the joins behind
+them run once, however many passes a model takes.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from lodestar.functions.money import money_sum
 from lodestar.jobs.reports import _star
 from lodestar.plans import reports as R
 from lodestar.plans.warehouse import Warehouse
+from lodestar.sources.tables import table_store
 
 
 # -- customer segments ------------------------------------------------------------
@@ -127,7 +131,8 @@ def monthly_revenue_forecast(spark: SparkSession, raw_dir: str, horizon: int = 6
     the last ``holdout`` complete months, fitted without them (``backtest`` rows).
     """
     w = Warehouse(spark, raw_dir)
-    trend = R.monthly_trend(_star(w))
+    trend = table_store(spark, None, "forecast").replace(
+        "monthly_revenue", R.monthly_trend(_star(w)).select("month", "revenue"))
     first, last_month, last_date = trend.agg(
         F.min("month"), F.max("month"), F.max(F.last_day("month"))).first()
     covered_to = w.dim_date.agg(F.max("full_date")).first()[0]
