@@ -31,19 +31,21 @@ from lodestar.sources.tables import table_store
 
 def rfm_features(w: Warehouse) -> DataFrame:
     """Per person: days since the last purchase (to the last purchase in the data),
-    distinct orders, and spend on valid items of those orders."""
+    distinct orders, and spend on valid items of those orders. The persons are stored."""
     persons = (w.raw.customers.where(F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull())
                .select("customer_id", "customer_unique_id").distinct())
     orders = (w.raw.orders.where(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id", "order_purchase_timestamp").distinct())
     spend = w.staging.order_items.groupBy("order_id").agg(money_sum(F.col("price")).alias("spend"))
     per_order = orders.join(persons, "customer_id").join(spend, "order_id", "left")
-    last = per_order.agg(F.max("order_purchase_timestamp")).scalar()
-    return per_order.groupBy("customer_unique_id").agg(
-        days_between(last, F.max("order_purchase_timestamp")).alias("recency_days"),
+    persons = table_store(w.spark, None, "segments").replace("persons", per_order.groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("spend"), F.lit(0.0)).alias("monetary"),
-    )
+    ))
+    last = persons.agg(F.max("last_purchase")).scalar()
+    return persons.select(
+        "customer_unique_id", days_between(last, F.col("last_purchase")).alias("recency_days"), "frequency", "monetary")
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
