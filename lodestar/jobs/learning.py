@@ -96,7 +96,7 @@ def delivery_examples(w: Warehouse) -> DataFrame:
 def late_delivery_model(spark: SparkSession, raw_dir: str, seed: int = 11) -> DataFrame:
     """Train a logistic model of late delivery on 80% of delivered orders and score
     the held-out 20%: one row per split with rows, late rows, AUC and accuracy."""
-    ex = delivery_examples(Warehouse(spark, raw_dir))
+    ex = table_store(spark, None, "late-delivery").replace("examples", delivery_examples(Warehouse(spark, raw_dir)))
     train, test = ex.randomSplit([0.8, 0.2], seed=seed)
     numeric = ["purchase_month", "purchase_weekday", "promised_days", "n_items", "order_price",
                "order_freight", "order_weight_g", "n_sellers"]

@@ -30,6 +30,7 @@ def raw_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, count", [
     (learning.monthly_revenue_forecast, 17),
     (learning.customer_segments_kmeans, 20),
+    (learning.late_delivery_model, 2),
 ])
 def test_results_come_from_stored_rows(spark, raw_dir, job, count):
     result = job(spark, raw_dir)
