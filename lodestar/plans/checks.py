@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.keys import pack_ids
 from lodestar.functions.rows import row_for_each
 from lodestar.operators import quality as Q
 
@@ -152,10 +153,10 @@ def model_tests(models: dict[str, DataFrame]) -> DataFrame:
             tests.append(_test_row(model, "accepted_values", accepted[0], F.col("accepted")))
         parts.append(row_for_each(one, tests))
     for model, cols in MODEL_UNIQUE.items():
-        dup = _unique_failures(models[model], cols)
+        dup = _unique_failures(pack_ids(models[model], cols), cols)
         parts.append(row_for_each(dup, [_test_row(model, "unique", c, F.col(f"u_{c}")) for c in cols]))
     for child, c, parent, field in MODEL_RELATIONSHIPS:
-        n = Q.relationships(models[child], c, models[parent], field).agg(F.count("*").alias("n"))
+        n = Q.relationships(pack_ids(models[child], [c]), c, pack_ids(models[parent], [field]), field).agg(F.count("*").alias("n"))
         parts.append(row_for_each(n, [_test_row(child, "relationships", c, F.col("n"))]))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0)

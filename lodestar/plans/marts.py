@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import date_key, day_name, day_of_week, is_weekend, month_name
-from lodestar.functions.keys import composite_key, md5_key
+from lodestar.functions.keys import composite_key, md5_key, pack_ids, unpack_ids
 from lodestar.functions.money import money_sum
 from lodestar.operators.joins import lookup_join
 
@@ -138,3 +138,11 @@ def fact_orders(
         "payment_value",
         *carry,
     )
+
+
+def fact_orders_to_store(*tables: DataFrame) -> DataFrame:
+    """The rows of ``fact_orders(*tables)``, for a job that writes them all: ids go through the joins packed.
+
+    A report does better with ``fact_orders``, as it can group by order without another shuffle."""
+    fact = unpack_ids(fact_orders(*map(pack_ids, tables)).drop("order_item_key"))
+    return fact.select(composite_key(F.col("order_id"), F.col("order_item_id")).alias("order_item_key"), "*")

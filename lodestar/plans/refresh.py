@@ -19,6 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.keys import pack_ids
 from lodestar.jobs.loading import ingest_raw_files
 from lodestar.operators import quality as Q
 from lodestar.plans import checks as C
@@ -55,7 +56,7 @@ def build_marts_into(
         written = pool.map(lambda n: (n, store.replace(n, hook(n, w.mart(n)))), dims)
         out = dict(written)
     s = w.staging
-    fact = marts.fact_orders(s.orders, s.order_items, s.order_payments, out["dim_customer"], out["dim_product"])
+    fact = marts.fact_orders_to_store(s.orders, s.order_items, s.order_payments, out["dim_customer"], out["dim_product"])
     out["fact_orders"] = store.replace("fact_orders", hook("fact_orders", fact))
     return out
 
@@ -169,4 +170,6 @@ class Refresh:
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Multiset equality of two tables with the same columns (repeats counted)."""
     cols = a.columns
-    return a.exceptAll(b.select(*cols)).isEmpty() and b.select(*cols).exceptAll(a).isEmpty()
+    counted = lambda df, n: pack_ids(df.select(*cols)).withColumn("_copies", F.lit(n))
+    both = counted(a, 1).union(counted(b, -1))
+    return both.groupBy(*cols).agg(F.sum("_copies").alias("_more")).where("_more <> 0").isEmpty()

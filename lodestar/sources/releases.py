@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.sources.raw import RawTables
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import COMPRESSION, TableStore
 
 
 @dataclass
@@ -57,7 +57,7 @@ class Releases:
     def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` to a new folder of ``table``, in no release yet; returns the folder."""
         folder = f"{self._root}/data/{table}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
         return folder
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodestar.session import new_work_dir
 
 COMMIT_MARKER = "_SUCCESS"
+# Stored tables are mostly ids in hex digits, which Zstandard halves and Parquet's default leaves as they are.
+COMPRESSION = "zstd"
 
 
 class _Fs:
@@ -94,7 +96,7 @@ class TableStore:
         """Write ``df`` to a new version folder of ``name``; on failure remove that
         folder (made by this call) and re-raise."""
         path = f"{self._table_dir(name)}/{self._next_version(name)}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:

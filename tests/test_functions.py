@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lodestar.functions.calendar import date_key, day_name, day_of_week, is_weekend, month_name, month_start
-from lodestar.functions.keys import composite_key, md5_key
+from lodestar.functions.keys import composite_key, md5_key, pack_ids, unpack_ids
 from lodestar.functions.money import money_sum, money_sum_or_zero, safe_divide
 from lodestar.functions.text import category_label, title_case, trim_spaces
 
@@ -72,3 +72,13 @@ def test_money_sum_is_exact_and_partition_independent(spark):
 def test_safe_divide(spark):
     df = spark.createDataFrame([(1.0, 0), (1.0, None), (3.0, 2)], "a double, b int")
     assert [r[0] for r in df.select(safe_divide(F.col("a"), F.col("b"))).collect()] == [None, None, 1.5]
+
+
+def test_packed_ids_are_short_and_come_back_whole(spark):
+    texts = [None, "", "o1", "0123456789abcdef", "0123456789abcde", "a" * 32, "A" * 32, "a" * 31 + "\n", "a" * 31, "a" * 33,
+             "ç" * 8, "ç" * 16, "0123456789abcde\0", "z" * 32]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text_id string")
+    stored = pack_ids(df)
+    assert [r["text_id"] for r in unpack_ids(stored).orderBy("n").collect()] == texts
+    assert stored.select("text_id").distinct().count() == len(texts)
+    assert len(stored.where("n = 5").first()["text_id"]) == 16

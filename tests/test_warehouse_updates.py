@@ -94,6 +94,14 @@ def test_rejection_spreads_and_a_failed_test_keeps_the_old_marts(spark, tmp_path
     assert releases.current() == before and "made up (1)" in caplog.text
 
 
+def test_same_rows_counts_repeats(spark):
+    table = lambda *values: spark.createDataFrame([(v, 1.0) for v in values], "order_id string, price double")
+    a = table("x", "x", None, "f" * 32)
+    assert same_rows(a, table("f" * 32, None, "x", "x"))
+    assert not same_rows(a, table("x", None, None, "f" * 32)) and not same_rows(a, table("x", "x", None, "F" * 32))
+    assert not same_rows(a, table("x", "x", None)) and not same_rows(table("x"), a)
+
+
 def test_releases_switch_all_tables_together(spark, tmp_path):
     releases = Releases(spark, str(tmp_path))
     assert releases.current() == Release()
