@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.keys import pack_ids, unpack_ids
 from lodestar.operators import quality as Q
 from lodestar.plans import checks as C
 from lodestar.plans import marts
@@ -57,18 +58,19 @@ def _fault(table: str) -> Column:
 def judged(table: str, rows: DataFrame, parent: DataFrame | None) -> DataFrame:
     """Each distinct row of ``rows`` with its number of ``copies`` and the ``reason`` why it must go
     (NULL: it stays). ``parent`` holds the kept rows of the table that these belong to."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("reason", _fault(table))
-    if table in KEYS:
-        keys = list(KEYS[table])
-        shared = distinct.groupBy(*keys).agg(F.count("*").alias("holders")).where("holders > 1")
-        distinct = distinct.join(shared, keys, "left").withColumn(
-            "reason", F.coalesce("reason", F.when(F.col("holders").isNotNull(), "id of several rows"))).drop("holders")
+    distinct = pack_ids(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # Items meet their orders first, as rows that lie together by order also do by item id.
+    reasons = [_fault(table)]
     if parent is not None:
         key = PARENTS[table][1]
-        known = parent.select(key).distinct().withColumn("known", F.lit(True))
-        distinct = distinct.join(known, key, "left").withColumn(
-            "reason", F.coalesce("reason", F.when(F.col("known").isNull(), ORPHANED))).drop("known")
-    return distinct.select(*rows.columns, "copies", "reason")
+        known = pack_ids(parent.select(key)).distinct().withColumn("known", F.lit(True))
+        distinct = distinct.join(known, key, "left")
+        reasons.append(F.when(F.col("known").isNull(), ORPHANED))
+    if table in KEYS:
+        distinct = distinct.withColumn("holders", F.count("*").over(Window.partitionBy(*KEYS[table])))
+        reasons.insert(1, F.when(F.col("holders") > 1, "id of several rows"))
+    distinct = distinct.withColumn("reason", F.coalesce(*reasons))
+    return unpack_ids(distinct.select(*rows.columns, "copies", "reason"))
 
 
 def failed_tests(w: Warehouse, marts_: dict[str, DataFrame]) -> DataFrame:
@@ -113,7 +115,7 @@ def publish_clean(spark: SparkSession, raw: RawTables, releases: Releases, tests
     w = Warehouse(spark, raw=RawTables(spark, reader=kept.get))
     built = {name: store(name, w.mart(name)) for name in marts.MARTS if name != "fact_orders"}
     s = w.staging
-    built["fact_orders"] = store("fact_orders", marts.fact_orders(
+    built["fact_orders"] = store("fact_orders", marts.fact_orders_to_store(
         s.orders, s.order_items, s.order_payments, built["dim_customer"], built["dim_product"]))
     failed = [f"{r['test']} ({r['failures']})" for r in tests(w, built).collect()]
     if failed:

@@ -94,6 +94,17 @@ def test_rejection_spreads_and_a_failed_test_keeps_the_old_marts(spark, tmp_path
     assert releases.current() == before and "made up (1)" in caplog.text
 
 
+def test_judging_moves_each_item_twice(spark, sf0001, capsys):
+    """Once to find exact copies, and once to meet its order and the other holders of its id."""
+    items, orders = (read_raw(spark, sf0001, t) for t in ("raw_order_items", "raw_orders"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean.judged("raw_order_items", items, orders).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3  # the third moves the orders' ids
+
+
 def test_same_rows_counts_repeats(spark):
     table = lambda *values: spark.createDataFrame([(v, 1.0) for v in values], "order_id string, price double")
     a = table("x", "x", None, "f" * 32)
