@@ -102,7 +102,7 @@ def fact_orders(
 ) -> DataFrame:
     """Order-item fact (see module docstring for the plan).
 
-    ``carry`` names further columns of the order or its customer row to keep."""
+    ``carry`` names further columns of the order, its customer row or the item to keep."""
     customer_keys = dim_customer_df.select(
         "customer_id", "customer_key", *[c for c in carry if c in dim_customer_df.columns])
     orders = stg_orders.where(F.col("order_id").isNotNull()).select(
@@ -115,7 +115,8 @@ def fact_orders(
     orders_keyed = orders.join(customer_keys, "customer_id", "left").drop("customer_id")
 
     items = stg_order_items.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_item_id", "product_id", "price", "freight_value"
+        "order_id", "order_item_id", "product_id", "price", "freight_value",
+        *[c for c in carry if c in stg_order_items.columns],
     )
     items_keyed = lookup_join(
         items, dim_product_df.select("product_id", "product_key"), "product_id", probe=dim_product_df
@@ -140,9 +141,9 @@ def fact_orders(
     )
 
 
-def fact_orders_to_store(*tables: DataFrame) -> DataFrame:
-    """The rows of ``fact_orders(*tables)``, for a job that writes them all: ids go through the joins packed.
+def fact_orders_to_store(*tables: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``fact_orders(*tables, carry)``, for a job that writes them all: ids go through the joins packed.
 
     A report does better with ``fact_orders``, as it can group by order without another shuffle."""
-    fact = unpack_ids(fact_orders(*map(pack_ids, tables)).drop("order_item_key"))
+    fact = unpack_ids(fact_orders(*map(pack_ids, tables), carry=carry).drop("order_item_key"))
     return fact.select(composite_key(F.col("order_id"), F.col("order_item_id")).alias("order_item_key"), "*")

@@ -5,9 +5,11 @@ Each job reads an append-only stream of exported rows (``parquet_stream``), runs
 often as needed) and keeps its progress in a checkpoint folder, so a restart neither
 loses nor repeats input. Outputs are exactly-once because every sink is idempotent:
 
-* keyed tables (latest order state, running totals, revenue per month) and the fact are
+* keyed tables (latest order state, running totals, revenue per month) are
   changed by ``foreachBatch``, which publishes a batch's rows together with its number
   (``lodestar.streaming.tables``), so a batch that is replayed after a crash counts once;
+* the fact's items and orders are kept in the same way, and the fact is published with the
+  number of the last batch that it covers;
 * append-only outputs (clean and quarantined items) use the file sink,
   whose commit log records each batch once.
 
@@ -21,10 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.calendar import date_key, month_start
-from lodestar.functions.keys import composite_key
+from lodestar.functions.calendar import month_start
 from lodestar.functions.money import money
-from lodestar.operators.joins import lookup_join
 from lodestar.plans import marts
 from lodestar.plans.checks import with_failed_rules
 from lodestar.plans.staging import valid_item_amounts
@@ -85,7 +85,7 @@ def payment_totals(stream: DataFrame, store: TableStore, checkpoint: str, name:
 
 
 def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Running totals with the number of their batch: the totals of a later one hold."""
+    """Rows with the number of their batch: of running totals, those of a later one hold."""
     return batch.withColumn("_batch", F.lit(batch_id).cast("long"))
 
 
@@ -147,43 +147,43 @@ def monthly_revenue(items: DataFrame, w: Warehouse, store: TableStore, checkpoin
 def fact_items(items: DataFrame, orders: DataFrame, w: Warehouse, store: TableStore, checkpoint: str,
                name: str = "fact_items") -> DataFrame:
     """Append a fact row to the table ``name`` for every valid item and order row with equal
-    order id, whichever arrives first: a stream-stream inner join (both sides kept in state).
+    order id, whichever arrives first.
 
-    Pairs wait in a table of their own until the streams have been read; then customers, products and
-    payment totals are looked up once for all of them. A run that fails before that leaves its
-    pairs to the next."""
+    An order or item may find its other half at any later time, so all that arrived is kept: in a table
+    beside the stream's progress, to which a batch only adds its own rows. Once the streams have been
+    read, the pairs with a new half are joined and looked up together, as the whole fact is. A run that
+    fails before that leaves its rows to the next."""
     i = items.where(valid_item_amounts() & F.col("order_id").isNotNull()).select(
-        "order_id", "order_item_id", "product_id", "price", "freight_value")
+        F.lit(True).alias("is_item"), "order_id", "order_item_id", "product_id", "price", "freight_value")
     o = orders.where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("o_order_id"), "customer_id", "order_status", "order_purchase_timestamp")
-    pairs = i.join(o, i["order_id"] == o["o_order_id"]).drop("o_order_id")
-    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+        F.lit(False).alias("is_item"), "order_id", "customer_id", "order_status",
+        F.col("order_purchase_timestamp").alias("purchased_at"))
+    both = i.unionByName(o, allowMissingColumns=True)
+    arrivals = StreamTables(store.spark, f"{checkpoint}/arrived", checkpoint)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        tables.once(batch, batch_id, lambda release: tables.add(release, "waiting_pairs", batch))
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        arrivals.once(batch, batch_id, lambda release: arrivals.add(release, "rows", _numbered(batch, batch_id)))
 
-    _run(pairs.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).outputMode("append"))
-    release = tables.releases.current()
-    if "waiting_pairs" in release.tables:
-        tables.add(release, name, _fact_rows(tables.releases.read("waiting_pairs", release), w))
-        del release.tables["waiting_pairs"]
-        tables.releases.publish(release)
+    _run(both.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint))
+    tables = StreamTables(store.spark, f"{store.root}/{name}", checkpoint)
+    arrived, release = arrivals.releases.current(), tables.releases.current()
+    last, done = arrivals.last_batch(arrived), tables.last_batch(release)
+    if last > done:
+        tables.add(release, name, _fact_rows(arrivals.releases.read("rows", arrived), done, w))
+        tables.publish(release, last)
     if name not in release.tables:
-        return _fact_rows(store.spark.createDataFrame([], pairs.schema), w)
+        return _fact_rows(_numbered(store.spark.createDataFrame([], both.schema), 0), done, w)
     return tables.releases.read(name, release)
 
 
-def _fact_rows(pairs: DataFrame, w: Warehouse) -> DataFrame:
-    """Fact rows of item-order pairs, with keys and payment totals as the tables hold them now."""
-    keyed = pairs.join(w.dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
-    keyed = lookup_join(keyed, w.dim_product.select("product_id", "product_key"), "product_id", probe=w.dim_product)
-    totals = marts.order_payment_totals(w.staging.order_payments).select(
-        "order_id", F.col("total_payment_value").alias("payment_value"))
-    return keyed.join(totals, "order_id", "left").select(
-        composite_key(F.col("order_id"), F.col("order_item_id")).alias("order_item_key"),
-        "order_id", "order_item_id", "order_status", "customer_key", "product_key",
-        date_key(F.to_date("order_purchase_timestamp")).alias("date_key"),
-        "price", "freight_value", "payment_value")
+def _fact_rows(arrived: DataFrame, done: int, w: Warehouse) -> DataFrame:
+    """Fact rows of the items and orders in ``arrived`` of which one came after batch ``done``, with keys
+    and payment totals as the tables hold them now."""
+    items = arrived.where("is_item").withColumnRenamed("_batch", "_item_batch")
+    orders = arrived.where("not is_item").withColumnRenamed("_batch", "_order_batch")
+    fact = marts.fact_orders_to_store(orders, items, w.staging.order_payments, w.dim_customer, w.dim_product,
+                                      carry=("_item_batch", "_order_batch"))
+    return fact.where(F.greatest("_item_batch", "_order_batch") > done).drop("_item_batch", "_order_batch")
 
 
 # -- item validation ------------------------------------------------------------

@@ -36,17 +36,27 @@ class StreamTables:
 
         Batches are numbered per checkpoint; a stream that starts anew counts from 0 again."""
         release = self.releases.current()
-        for done in release.changes:
-            checkpoint, _, last = done.rpartition("#")
-            if checkpoint == self._checkpoint and batch_id <= int(last):
-                # Running sums and joins move their state on only while the batch is computed.
-                batch.write.format("noop").mode("overwrite").save()
-                return False
+        if batch_id <= self.last_batch(release):
+            # Running sums move their state on only while the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+            return False
         change(release)
-        release.changes = (f"{self._checkpoint}#{batch_id}",)
-        self.releases.publish(release)
+        self.publish(release, batch_id)
         return True
 
+    def last_batch(self, release: Release) -> int:
+        """Number of the stream's last batch whose changes ``release`` holds; -1 if there is none."""
+        numbers = [done.rpartition("#") for done in release.changes]
+        return max((int(last) for checkpoint, _, last in numbers if checkpoint == self._checkpoint), default=-1)
+
+    def publish(self, release: Release, batch_id: int) -> None:
+        """Make ``release`` the current one, which holds the changes of all batches up to ``batch_id``.
+
+        What it holds of other streams stays noted, as they may go on."""
+        others = [done for done in release.changes if done.rpartition("#")[0] != self._checkpoint]
+        release.changes = (*others, f"{self._checkpoint}#{batch_id}")
+        self.releases.publish(release)
+
     def add(self, release: Release, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as one more part of ``table`` in ``release``; returns the stored rows."""
         folder = self.releases.write(table, df)

@@ -118,3 +118,23 @@ def test_fact_rows_are_stored_once_whichever_side_comes_first(spark, warehouse,
     assert_same_rows(rows(fact.select(*whole.columns)), rows(whole))
     stored = StreamTables(spark, f"{store.root}/fact_items", progress).releases.current()
     assert set(stored.tables) == {"fact_items"}
+
+
+def test_items_and_orders_wait_in_a_table_and_not_in_memory(spark, warehouse, tmp_path, monkeypatch):
+    store, progress = TableStore(spark, str(tmp_path / "t")), str(tmp_path / "progress")
+    items = _arrive(spark, str(tmp_path / "items"), "raw_order_items", ITEMS)
+    orders = _arrive(spark, str(tmp_path / "orders"), "raw_orders", ORDERS)
+
+    def lost(*_, **__):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(jobs.marts, "fact_orders", lost)
+        jobs.fact_items(items, orders, warehouse, store, progress)
+    assert not os.path.exists(os.path.join(progress, "state"))
+    whole = rows(warehouse.fact_orders)
+    for _ in range(2):
+        assert_same_rows(rows(jobs.fact_items(items, orders, warehouse, store, progress)), whole)
+    # Another stream adds its own rows to the table, and the first one goes on from where it was.
+    for checkpoint in (f"{progress}-2", progress):
+        assert_same_rows(rows(jobs.fact_items(items, orders, warehouse, store, checkpoint)), whole * 2)
